@@ -20,8 +20,8 @@ from outpace.functions import normalize_symbol
 from outpace.operators.bars import feed_records, quarantine, resolve_current, valid_records
 from outpace.operators.membership import universe_as_of
 from outpace.schema import BENCHMARK_SYMBOL, LOADED_BAR_COLUMNS
-from outpace.session import bounded_broadcast, work_dir
-from outpace.sources.feeds import read_bar_feed, read_index_feed, read_index_lists
+from outpace.session import bounded_broadcast, reuse_or_build, work_dir
+from outpace.sources.feeds import BAR_FEED, INDEX_FEED, read_bar_feed, read_index_feed, read_index_lists, table_path
 from outpace.sources.tables import materialize
 
 DEFAULT_START = "2021-01-01"
@@ -44,9 +44,17 @@ def benchmark_bars(spark: SparkSession, data_dir: str, benchmark: str = BENCHMAR
 
 
 def current_bars_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Resolve and write current bars; returns the written table."""
-    out = out or work_dir(spark, "current_bars")
-    return materialize(current_bars(spark, data_dir), out)
+    """Resolve and write current bars; returns the written table.
+
+    Without ``out``, a session reuses the table it already wrote for unchanged feeds.
+    """
+    if out is not None:
+        return materialize(current_bars(spark, data_dir), out)
+    inputs = [table_path(data_dir, t) for t in (BAR_FEED, INDEX_FEED)]
+    root = reuse_or_build(
+        spark, "current_bars", (), inputs, lambda r: materialize(current_bars(spark, data_dir), f"{r}/bars")
+    )
+    return spark.read.parquet(f"{root}/bars")
 
 
 def quarantine_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -25,11 +25,12 @@ from outpace.operators.screening import DEFAULT_THRESHOLD, laggard_symbols as la
 from outpace.operators.screening import screen_rows, screen_symbols
 from outpace.plans import ingest
 from outpace.schema import CANDIDATE_FEATURES, WEEKLY_PANEL_COLUMNS, weekly_panel_schema
-from outpace.session import work_dir
+from outpace.session import committed, reuse_or_build, work_dir
 from outpace.sources.csv_text import read_csv, write_csv
-from outpace.sources.feeds import read_index_lists
+from outpace.sources.feeds import BAR_FEED, INDEX_FEED, INDEX_LISTS, read_index_lists, table_path
 from outpace.sources.tables import materialize
 
+FEED_TABLES = [BAR_FEED, INDEX_FEED, INDEX_LISTS]
 DEFAULT_CUTOFF = "2023-06-23"
 DEFAULT_AS_OF = "2023-12-30"
 
@@ -50,13 +51,26 @@ def build_weekly_tables(
     threshold: int = DEFAULT_THRESHOLD,
     out: str | None = None,
 ) -> WeeklyTables:
-    """Run collection and the feature job; write and return both weekly tables."""
-    out = out or work_dir(spark, "weekly")
-    load = ingest.load_daily_bars(spark, data_dir, start, end, out=f"{out}/load")
-    bars = spark.read.parquet(f"{out}/load/bars")
-    unscreened = materialize(weekly_panel(bars), f"{out}/weekly_unscreened")
-    screened = materialize(screen_symbols(unscreened, threshold), f"{out}/weekly_panel")
-    return WeeklyTables(unscreened, screened, load.bars, out)
+    """Run collection and the feature job; write and return both weekly tables.
+
+    Without ``out``, a session reuses the tables it already wrote for the same
+    parameters and unchanged input files.
+    """
+
+    def build(root: str) -> None:
+        ingest.load_daily_bars(spark, data_dir, start, end, out=f"{root}/load")
+        bars = spark.read.parquet(f"{root}/load/bars")
+        unscreened = materialize(weekly_panel(bars), f"{root}/weekly_unscreened")
+        materialize(screen_symbols(unscreened, threshold), f"{root}/weekly_panel")
+
+    if out is None:
+        out = reuse_or_build(
+            spark, "weekly", (start, end, threshold), [table_path(data_dir, t) for t in FEED_TABLES], build
+        )
+    else:
+        build(out)
+    read = spark.read.parquet
+    return WeeklyTables(read(f"{out}/weekly_unscreened"), read(f"{out}/weekly_panel"), read(f"{out}/load/bars"), out)
 
 
 def build_weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +125,17 @@ def export_panel_csv(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model-ready rows of the screened panel, written next to it."""
+    """Model-ready rows of the screened panel, written next to it (once per weekly build)."""
     tables = build_weekly_tables(spark, data_dir)
-    return materialize(training_op(tables.screened), f"{tables.root}/training_rows")
+    return training_of(tables)
+
+
+def training_of(tables: WeeklyTables) -> DataFrame:
+    path = f"{tables.root}/training_rows"
+    spark = tables.screened.sparkSession
+    if committed(spark, path):
+        return spark.read.parquet(path)
+    return materialize(training_op(tables.screened), path)
 
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:

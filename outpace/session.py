@@ -47,3 +47,45 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+_BUILT: dict[tuple, str] = {}
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def inputs_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, size, modification time) of each input, to tell whether inputs changed."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    sig = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            sig.append((path, -1, -1))
+            continue
+        sig.append((path, fs.getContentSummary(p).getLength(), fs.getFileStatus(p).getModificationTime()))
+    return tuple(sig)
+
+
+def reuse_or_build(spark: SparkSession, kind: str, key: tuple, inputs: list[str], build) -> str:
+    """Folder of a job's written output for these parameters and unchanged inputs.
+
+    ``build(folder)`` writes the output; it runs only when this session has no
+    committed output for the same parameters and input files.
+    """
+    full = (spark.sparkContext.applicationId, kind, key, inputs_signature(spark, inputs))
+    root = _BUILT.get(full)
+    if root is not None and committed(spark, f"{root}/_done"):
+        return root
+    root = work_dir(spark, kind)
+    build(root)
+    spark.createDataFrame([(kind,)], "kind string").write.mode("overwrite").parquet(f"{root}/_done")
+    _BUILT[full] = root
+    return root
