@@ -33,6 +33,16 @@ def label_weekly(daily: DataFrame, weekday: int = FRIDAY) -> DataFrame:
     )
 
 
-def weekly_panel(bars: DataFrame, benchmark: str = BENCHMARK_SYMBOL, weekday: int = FRIDAY) -> DataFrame:
-    """Bars -> daily indicators -> Friday rows -> forward returns and label (no screen)."""
-    return label_weekly(daily_core(bars, benchmark=benchmark), weekday).select(*WEEKLY_PANEL_COLUMNS)
+def weekly_panel(
+    bars: DataFrame,
+    benchmark: str = BENCHMARK_SYMBOL,
+    weekday: int = FRIDAY,
+    benchmark_bars: DataFrame | None = None,
+) -> DataFrame:
+    """Bars -> daily indicators -> Friday rows -> forward returns and label (no screen).
+
+    The benchmark series comes from ``benchmark_bars`` when given (for
+    example when ``bars`` holds only some symbols), else from ``bars``.
+    """
+    daily = daily_core(bars, benchmark_bars=benchmark_bars, benchmark=benchmark)
+    return label_weekly(daily, weekday).select(*WEEKLY_PANEL_COLUMNS)

@@ -59,6 +59,12 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def inputs_signature(spark: SparkSession, paths: list[str]) -> tuple:
     """(path, size, modification time) of each input, to tell whether inputs changed."""
     jvm = spark.sparkContext._jvm
