@@ -16,14 +16,17 @@ from pyspark.sql import DataFrame
 
 T = TypeVar("T")
 
-# Training rows per partition: large enough that per-task overhead is small,
-# small enough that a partition of feature vectors fits easily in memory.
+# At most this many training rows per partition, so a partition of feature
+# vectors fits easily in memory; at least MIN_ROWS_PER_PARTITION until every
+# core has a partition, so small sets do not pay for many near-empty tasks.
 ROWS_PER_PARTITION = 100_000
+MIN_ROWS_PER_PARTITION = 1_000
 
 
 def fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Repartition a training frame to about ``rows / rows_per_partition`` partitions."""
-    return df.repartition(max(1, math.ceil(rows / rows_per_partition)))
+    """Repartition a training frame: spread over the cores, capped in rows per partition."""
+    spread = min(default_parallelism(df), math.ceil(rows / MIN_ROWS_PER_PARTITION))
+    return df.repartition(max(1, spread, math.ceil(rows / rows_per_partition)))
 
 
 def default_parallelism(df_or_spark) -> int:

@@ -25,6 +25,9 @@ FEATURES = "features"
 LABEL = "label"
 MAX_DEPTH = 30
 MAX_BINS = 64
+# Tree learners: memory for node statistics per pass, and node ids cached
+# between levels so deep trees are not re-traversed from the root.
+TREE_MEMORY_MB = 1024
 
 
 def assemble(df: DataFrame, features: list[str], out: str = FEATURES, cast_label: bool = True) -> DataFrame:
@@ -67,12 +70,22 @@ def random_forest(trees: int = 100, seed: int = 1, max_depth: int = MAX_DEPTH, *
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         minInstancesPerNode=1,
+        maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True,
         **cols,
     )
 
 
 def decision_tree(seed: int = 1, max_depth: int = MAX_DEPTH, **cols) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(seed=seed, maxDepth=max_depth, maxBins=MAX_BINS, impurity="gini", **cols)
+    return DecisionTreeClassifier(
+        seed=seed,
+        maxDepth=max_depth,
+        maxBins=MAX_BINS,
+        impurity="gini",
+        maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True,
+        **cols,
+    )
 
 
 def gradient_boosting(
@@ -95,6 +108,8 @@ def gradient_boosting(
         minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),
         lossType="logistic",
         maxBins=MAX_BINS,
+        maxMemoryInMB=TREE_MEMORY_MB,
+        cacheNodeIds=True,
         seed=seed,
         **cols,
     )

@@ -130,7 +130,7 @@ def boosting_random_search(search: DataFrame, n_iter: int = 20, folds: int = 5,
         grid.append({
             gbt.maxIter: g.getMaxIter(), gbt.stepSize: g.getStepSize(), gbt.maxDepth: g.getMaxDepth(),
             gbt.minInstancesPerNode: g.getMinInstancesPerNode(), gbt.subsamplingRate: g.getSubsamplingRate(),
-            gbt.maxBins: g.getMaxBins(),
+            gbt.maxBins: g.getMaxBins(), gbt.maxMemoryInMB: g.getMaxMemoryInMB(), gbt.cacheNodeIds: True,
         })
     n = search.count()
     data = fit_partitions(search, n).persist()
