@@ -184,3 +184,18 @@ def weekly_candidates(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     return rows.filter(F.col("date") == cutoff).select(
         "symbol", "date", "close", "beat_count_5", "roc_10", "label", "label_known"
     )
+
+
+def weekly_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Friday: screened symbols with a known outcome, how many beat the benchmark, and the share.
+
+    The share is what a random pick among the candidates would have won, the
+    baseline any pick rule must beat.
+    """
+    panel = build_weekly_tables(spark, data_dir).screened
+    return (
+        panel.filter(F.col("label_known"))
+        .groupBy("date")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("candidates"), F.sum("label").cast("bigint").alias("winners"))
+        .withColumn("base_rate", F.col("winners") / F.col("candidates"))
+    )

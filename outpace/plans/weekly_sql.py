@@ -107,3 +107,7 @@ FROM picks WHERE label_known"""
 WEEKLY_CANDIDATES_SQL = f"""{_HEAD_TRAINING}
 SELECT symbol, date, close, beat_count_5, roc_10, label, label_known FROM tr
 WHERE date = DATE '2023-12-30' - CAST((isodow(DATE '2023-12-30') + 2) % 7 AS INTEGER)"""
+
+WEEKLY_BASE_RATE_SQL = f"""{_HEAD_LOADED}
+SELECT date, count(*)::BIGINT AS candidates, sum(label)::BIGINT AS winners, sum(label) / count(*) AS base_rate
+FROM screened WHERE label_known GROUP BY date"""

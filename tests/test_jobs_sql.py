@@ -32,6 +32,7 @@ WEEKLY = [
     ("top_pick_per_friday", ["date", "symbol"]),
     ("weekly_hit_rate", []),
     ("weekly_candidates", ["symbol", "date"]),
+    ("weekly_base_rate", ["date"]),
 ]
 
 
