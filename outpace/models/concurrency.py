@@ -20,7 +20,7 @@ T = TypeVar("T")
 # vectors fits easily in memory; at least MIN_ROWS_PER_PARTITION until every
 # core has a partition, so small sets do not pay for many near-empty tasks.
 ROWS_PER_PARTITION = 100_000
-MIN_ROWS_PER_PARTITION = 1_000
+MIN_ROWS_PER_PARTITION = 2_000
 
 
 def fit_partitions(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
