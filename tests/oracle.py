@@ -58,8 +58,8 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, key: list[str], r
             inf = both & (np.isinf(x) | np.isinf(y))
             bad |= inf & (x != y)
             fin = both & ~inf
-            tol = abs_ + rel * np.abs(y)
-            bad |= fin & (np.abs(x - y) > tol)
+            xf, yf = np.where(fin, x, 0.0), np.where(fin, y, 0.0)
+            bad |= fin & (np.abs(xf - yf) > abs_ + rel * np.abs(yf))
             if bad.any():
                 i = int(np.argmax(bad))
                 raise AssertionError(f"column {c}: {int(bad.sum())} mismatches, first at {got.iloc[i][key].to_dict() if key else i}: {x[i]} vs {y[i]}")
