@@ -3,7 +3,7 @@
 Every job starts from the written weekly tables of ``build_weekly_tables``.
 Train rows are those dated before a cutoff (unknown labels counting as 0);
 scored rows are those dated on or after it. Fitted values depend on MLlib's
-optimisers and random streams; the contracts are the inputs, the outputs and
+optimisers and random streams; what is fixed is the inputs, the outputs and
 the selection logic.
 """
 

@@ -86,3 +86,12 @@ def test_latest_date_screen_example(spark):
     assert kept == ["A", "C", "D"]
     assert screen_symbols(weekly).count() == 5
     assert sorted((r.symbol, r.date) for r in screen_rows(weekly).collect()) == [("A", last), ("B", earlier), ("B", last)]
+
+
+def test_load_fails_clearly_without_benchmark_bars(spark, small_dir):
+    import pytest
+
+    from outpace.plans.ingest import load_daily_bars
+
+    with pytest.raises(ValueError, match="benchmark"):
+        load_daily_bars(spark, small_dir, start="2030-01-01", end="2030-06-30")

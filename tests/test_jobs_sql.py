@@ -1,4 +1,4 @@
-"""Jobs compared with their DuckDB reference statements on the small and the odd tables."""
+"""Jobs compared with the DuckDB statements of what they return, on the small and the odd tables."""
 
 import os
 
