@@ -220,7 +220,7 @@ def weekly_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
         "rank", F.row_number().over(Window.partitionBy("date").orderBy(F.desc("predicted"), "symbol")).cast("int")
     ).withColumn("as_of", F.lit(as_of).cast("date"))
     root = out or f"{inputs.root}/rankings"
-    write_dated(ranked.select(*cols).repartition(1).sortWithinPartitions("rank"), root, "as_of")
+    write_dated(ranked.select(*cols).repartition(1).sortWithinPartitions("as_of", "rank"), root, "as_of")
     return spark.read.parquet(root).filter(F.col("as_of") == F.lit(as_of).cast("date")).select(*cols)
 
 
