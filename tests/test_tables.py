@@ -48,3 +48,16 @@ def test_upsert_is_idempotent_and_order_free(spark):
     assert table_after([0, 1, 2, 3, 4]) == want
     assert table_after([4, 3, 2, 1, 0]) == want
     assert table_after([1, 1, 0, 4, 3, 3, 2]) == want
+
+
+def test_dated_write_replaces_only_its_date(spark):
+    from outpace.sources.tables import write_dated
+
+    root = tempfile.mkdtemp(prefix="dated-", dir="/tmp") + "/rankings"
+    a, b = dt.date(2023, 10, 6), dt.date(2023, 10, 13)
+    schema = "symbol string, rank int, as_of date"
+    write_dated(spark.createDataFrame([("X", 1, a), ("Y", 2, a)], schema), root)
+    write_dated(spark.createDataFrame([("Z", 1, b)], schema), root)
+    write_dated(spark.createDataFrame([("W", 1, a)], schema), root)
+    got = sorted((r.symbol, r.as_of) for r in spark.read.parquet(root).collect())
+    assert got == [("W", a), ("Z", b)]
