@@ -179,19 +179,20 @@ def benchmark_frame(bars: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataF
     the loaded span, which bounds what is broadcast to the panel.
     """
     w = symbol_window()
-    b = bars.filter(F.col("symbol") == benchmark).select("symbol", "date", "open", "close")
-    b = b.select(
-        "symbol",
+    friday = F.weekday("date") == 4
+    # Fridays and other days in separate window partitions: lead() within the
+    # Friday partition is the next Friday row, in the same pass as the daily lag.
+    wf = Window.partitionBy("symbol", friday).orderBy("date")
+    b = bars.filter(F.col("symbol") == benchmark).select(
         "date",
         "close",
         (div(F.col("close"), F.lag("close", 1).over(w)) - 1).alias("daily_return"),
         F.lead("open", 1).over(w).alias("next_open"),
+        F.lead("close", 1).over(wf).alias("_next_friday_close"),
+        friday.alias("_friday"),
     )
-    fridays = b.filter(F.weekday("date") == 4).select(
-        "date",
-        forward_return(F.lead("close", 1).over(w), F.col("next_open")).alias("forward_return"),
-    )
-    return b.drop("symbol").join(fridays, "date", "left")
+    fr = F.when(F.col("_friday"), forward_return(F.col("_next_friday_close"), F.col("next_open")))
+    return b.withColumn("forward_return", fr).drop("_next_friday_close", "_friday")
 
 
 def forward_return(next_friday_close: Column, next_open: Column) -> Column:
