@@ -16,6 +16,7 @@ def rec(uid, sym, day, close=10.0, volume=100, received=T0, open_=10.0, high=11.
 def test_current_bar_resolution_and_quarantine(spark):
     d = dt.date(2023, 3, 1)
     later = T0 + dt.timedelta(hours=5)
+    # Feed records made up for this test; several are deliberately invalid.
     rows = [
         rec(1, "ABC", d, close=10.0),
         rec(1, "ABC", d, close=10.0),  # redelivery of the same record

@@ -28,6 +28,7 @@ def test_csv_round_trip_keeps_nulls_infinities_and_digits(spark):
 def test_upsert_is_idempotent_and_order_free(spark):
     d = dt.date(2023, 3, 1)
     t = dt.datetime(2023, 3, 1, 21)
+    # Feed records made up for this test, including one with a missing close.
     rows = [
         (1, "AA", d, 1.0, 1.0, 1.0, 1.0, 10, 0.0, 0.0, "close_feed", t),
         (2, "AA", d, 1.0, 1.0, 1.0, 2.0, 10, 0.0, 0.0, "correction", t + dt.timedelta(days=1)),
