@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from outpace.llm.words import text_bytes
 from outpace.session import work_dir
@@ -26,7 +27,7 @@ _LOWER_ASCII = np.arange(256, dtype=np.uint8)
 _LOWER_ASCII[65:91] += 32
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def text_digest(text: pa.Array) -> pa.Array:
     """SHA-256 of each text with A-Z lower-cased, in UTF-8; null counts as empty."""
     data, offsets = text_bytes(text)

@@ -26,7 +26,9 @@ _IS_WORD[48:58] = _IS_WORD[97:123] = _IS_WORD[128:] = True
 
 
 def _powers(base: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[1], np.full(BLOCK, base % 2**64, dtype=np.uint64)]).astype(np.uint64))
+    factors = np.full(BLOCK + 1, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 _POWER = _powers(_BASE)
