@@ -49,7 +49,7 @@ def sentences_of(texts: pa.Array) -> Sentences:
     """
     words = words_of(texts, STEMS)
     hashes = [words.hashes, *(words.affixes[k] for k in STEMS)]
-    features = np.stack([(h % np.uint64(SLOTS)).astype(np.int32) for h in hashes], axis=1)
+    features = np.stack([(h & np.uint64(SLOTS - 1)).astype(np.int32) for h in hashes], axis=1)
     text = words.text_of
     ended = np.cumsum(_ENDS[words.data])[words.starts]
     first = np.ones(len(text), bool)
