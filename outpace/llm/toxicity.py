@@ -26,6 +26,8 @@ STEMS = (4, 5, 6)
 SLOTS = 1 << 18
 # Documents that a feature has to explain before it gets any weight.
 SUPPORT = 4
+# Texts whose features are worked on at a time while fitting.
+PART = 400
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
@@ -59,7 +61,7 @@ def sentences_of(texts: pa.Array) -> Sentences:
     counted = first.copy()
     counted[1:] |= words.hashes[1:] != words.hashes[:-1]
     sentence = (np.cumsum(first) - 1)[counted]
-    return Sentences(features[counted], sentence, text[begins], words.starts[begins], words.ends[last])
+    return Sentences(features[counted], sentence.astype(np.int32), text[begins], words.starts[begins], words.ends[last])
 
 
 @dataclass
@@ -68,7 +70,7 @@ class ToxicityModel:
     bias: float
 
     def sentence_logits(self, s: Sentences) -> np.ndarray:
-        words = self.weights[s.features].sum(axis=1)
+        words = sum(np.take(self.weights, s.features[:, k]) for k in range(s.features.shape[1]))
         return self.bias + np.bincount(s.sentence_of, words, minlength=len(s.text_of))
 
     def scores(self, s: Sentences, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,28 +87,24 @@ def fit(texts: list[str], labels: list[int], weight: np.ndarray, steps: int = ST
     features that explain few documents at zero.
     """
     model = ToxicityModel(np.zeros(SLOTS), -9.0)
-    s = sentences_of(pa.array(texts, pa.string()))
-    toxic, least = np.array(labels, float), SUPPORT / max(weight.sum(), 1)
-    weight = weight / max(weight.sum(), 1)
-    if not len(s.text_of):
-        return model
+    toxic, total = np.array(labels, float), max(weight.sum(), 1)
+    parts = [(slice(i, i + PART), sentences_of(pa.array(texts[i : i + PART], pa.string()))) for i in range(0, len(texts), PART)]
     squares, bias_square = np.full(SLOTS, 1e-8), 1e-8
     for _ in range(steps):
-        logits = np.clip(model.sentence_logits(s), -50, 50)
-        single = 1 / (1 + np.exp(-logits))
-        clean = np.maximum(np.bincount(s.text_of, np.logaddexp(0, logits), minlength=len(texts)), 1e-12)
-        # error of each document: 1 if clean, the odds against being found if toxic
-        error = weight * np.where(toxic > 0, -1 / np.expm1(np.minimum(clean, 500)), 1.0)
-        slope = (single * error[s.text_of])[s.sentence_of]
-        gradient = np.zeros(SLOTS)
-        for k in range(s.features.shape[1]):
-            gradient += np.bincount(s.features[:, k], slope, minlength=SLOTS)
+        gradient, bias_gradient = np.zeros(SLOTS), 0.0
+        for own, s in parts:
+            logits = np.clip(model.sentence_logits(s), -50, 50)
+            clean = np.maximum(np.bincount(s.text_of, np.logaddexp(0, logits), minlength=len(toxic[own])), 1e-12)
+            # error of each document: 1 if clean, the odds against being found if toxic
+            error = weight[own] / total * np.where(toxic[own] > 0, -1 / np.expm1(np.minimum(clean, 500)), 1.0)
+            slope = error[s.text_of] / (1 + np.exp(-logits))
+            bias_gradient += slope.sum()
+            for k in range(s.features.shape[1]):
+                gradient += np.bincount(s.features[:, k], slope[s.sentence_of], minlength=SLOTS)
         squares += gradient**2
-        rate = 1.0 / np.sqrt(squares)
-        model.weights = np.maximum(model.weights - rate * (gradient + least), 0)
-        total = float((single * error[s.text_of]).sum())
-        bias_square += total**2
-        model.bias -= 0.3 * total / bias_square**0.5
+        model.weights = np.maximum(model.weights - (gradient + SUPPORT / total) / np.sqrt(squares), 0)
+        bias_square += bias_gradient**2
+        model.bias -= 0.3 * bias_gradient / bias_square**0.5
     return ToxicityModel(model.weights.astype(np.float32), model.bias)
 
 
