@@ -27,6 +27,8 @@ AFFIXES = (1, 2, 3, -1, -2, -3)
 SLOTS = 1 << 16
 # Words of one chain; a longer text is a row of chains, all of whose words are labelled.
 CHAIN = 64
+# Texts whose features are worked on at a time while fitting.
+PART = 200
 UNDETERMINED = "und"
 
 
@@ -107,28 +109,33 @@ def fit(texts: list[str], languages: list[str], weight: np.ndarray, steps: int =
     names = sorted(set(languages))
     n = len(names)
     model = LanguageModel(names, np.zeros((SLOTS, n)), np.zeros((SLOTS, n)), np.zeros((n, n)))
-    words = words_of(pa.array(texts, pa.string()), AFFIXES)
-    if not len(words.hashes):
-        return model
-    e = evidence_of(words)
-    truth = np.array([names.index(v) for v in languages])[words.text_of]
-    neighbours = np.flatnonzero((e.place[1:] > 0)) + 1
-    switched = np.zeros((n, n))
-    np.add.at(switched, (truth[neighbours - 1], truth[neighbours]), 1)
-    begin, end = e.trigram_bounds
-    inside = np.repeat(np.arange(len(begin)), end - begin)
-    trigrams = e.trigrams[np.arange(len(inside)) - np.repeat(np.cumsum(end - begin) - (end - begin), end - begin) + begin[inside]]
-    squares = [np.full_like(w, 1e-6) for w in (model.words, model.trigrams, model.switches)]
-    for _ in range(steps):
-        error, pairs = model.marginals(e, learning=True)
-        error[np.arange(len(truth)), truth] -= 1
-        error /= len(truth)
-        slopes = [np.zeros((SLOTS, n)), np.zeros((SLOTS, n)), (pairs - switched) / len(truth) + 1e-3 * model.switches]
-        for j in range(n):
-            for k in range(e.slots.shape[1]):
-                slopes[0][:, j] += np.bincount(e.slots[:, k], error[:, j], minlength=SLOTS)
-            slopes[1][:, j] = np.bincount(trigrams, error[inside, j], minlength=SLOTS)
-        for w, slope, square in zip((model.words, model.trigrams, model.switches), slopes, squares):
+    parts, total, switched = [], 0, np.zeros((n, n))
+    for i in range(0, len(texts), PART):
+        words = words_of(pa.array(texts[i : i + PART], pa.string()), AFFIXES)
+        e, truth = evidence_of(words), np.array([names.index(v) for v in languages[i : i + PART]])[words.text_of]
+        parts.append((e, truth))
+        total += len(truth)
+        neighbours = np.flatnonzero(e.place[1:] > 0) + 1
+        np.add.at(switched, (truth[neighbours - 1], truth[neighbours]), 1)
+    weights = (model.words, model.trigrams, model.switches)
+    squares = [np.full_like(w, 1e-6) for w in weights]
+    for _ in range(steps if total else 0):
+        slopes = [np.zeros_like(w) for w in weights]
+        slopes[2] += 1e-3 * model.switches - switched / total
+        for e, truth in parts:
+            error, pairs = model.marginals(e, learning=True)
+            error[np.arange(len(truth)), truth] -= 1
+            error /= total
+            slopes[2] += pairs / total
+            begin, end = e.trigram_bounds
+            # the error of a word counts for every trigram from its first to its last
+            change = np.zeros(len(e.trigrams) + 1)
+            for j in range(n):
+                for k in range(e.slots.shape[1]):
+                    slopes[0][:, j] += np.bincount(e.slots[:, k], error[:, j], minlength=SLOTS)
+                change[:] = np.bincount(begin, error[:, j], minlength=len(change)) - np.bincount(end, error[:, j], minlength=len(change))
+                slopes[1][:, j] += np.bincount(e.trigrams, np.cumsum(change)[:-1], minlength=SLOTS)
+        for w, slope, square in zip(weights, slopes, squares):
             square += slope**2
             w -= 0.1 * slope / np.sqrt(square)
     return LanguageModel(names, model.words.astype(np.float32), model.trigrams.astype(np.float32), model.switches)
