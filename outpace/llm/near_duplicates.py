@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType
 
 from outpace.llm.components import components
 from outpace.llm.tables import text_hash, without, written
-from outpace.llm.words import blocks_of, mix, words_of
+from outpace.llm.words import BLOCK, blocks_of, mix, words_of
 from outpace.session import bounded_broadcast
 
 SHINGLE_WORDS = 5
@@ -30,6 +30,10 @@ BANDS, BAND_WIDTH = 24, 5
 COORDINATES = BANDS * BAND_WIDTH
 # Shares of equal coordinates that differ from the similarity by three standard deviations.
 _SPREAD = 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
+# Keys of this many coordinates, drawn anew, part the members of large buckets that are less alike.
+# Pairs of similarity 0.8 share at least one of them with probability 0.998, pairs of 0.6 with 0.2.
+NARROW_KEYS, NARROW_WIDTH = 96, 12
+LARGE_BUCKET = 20
 SURE, HOPELESS = SIMILARITY + _SPREAD, SIMILARITY - _SPREAD
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -95,9 +99,35 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _narrow_keys(batches):
+    rng = np.random.default_rng(11)
+    drawn = np.stack([rng.choice(COORDINATES, NARROW_WIDTH, replace=False) for _ in range(NARROW_KEYS)])
+    for batch in batches:
+        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, COORDINATES)
+        keys = np.zeros((len(signatures), NARROW_KEYS), np.uint64) + np.arange(NARROW_KEYS, dtype=np.uint64)
+        for j in range(NARROW_WIDTH):
+            keys = mix(keys * _STEP + signatures[:, drawn[:, j]])
+        offsets = np.arange(0, keys.size + 1, NARROW_KEYS, dtype=np.int32)
+        arrays = [batch.column("copy"), batch.column("root"), pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())]
+        yield pa.RecordBatch.from_arrays(arrays, names=["copy", "root", "keys"])
+
+
+def _still_apart(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of nodes that share a bucket but no class.
+
+    ``members`` holds bucket, copy and root. Each bucket has a main class, that of most of its nodes;
+    only the others are paired with nodes of other classes.
+    """
+    main = members.groupBy("bucket").agg(F.mode("root", True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = written(members.join(main.filter("low != high").select("bucket", "main"), "bucket"), "mixed_buckets")
+    others = mixed.filter("root != main").select("bucket", F.col("copy").alias("x"), F.col("root").alias("x_root"))
+    pairs = mixed.join(others, "bucket").filter("root != x_root")
+    return pairs.select(F.least("copy", "x").alias("a"), F.greatest("copy", "x").alias("b")).distinct()
+
+
 def _sign(batches):
     for batch in batches:
-        for part in blocks_of(batch, "text"):
+        for part in blocks_of(batch, "text", BLOCK):
             n = part.num_rows
             units, text = weighted_shingles(part.column("text"))
             signatures = dart_signatures(units, text, n)
@@ -135,7 +165,7 @@ def _similarity(a: pa.Array, b: pa.Array) -> pa.Array:
 
 def _shingle_sets(batches):
     for batch in batches:
-        for part in blocks_of(batch, "text"):
+        for part in blocks_of(batch, "text", BLOCK):
             units, text = weighted_shingles(part.column("text"))
             order = np.argsort(text, kind="stable")
             cuts = np.searchsorted(text[order], np.arange(1, part.num_rows))
@@ -176,8 +206,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     largest. An empty table gives an empty result.
 
     Texts with equal signatures are one node. In each bucket of a band every node is first compared with
-    one leader, chosen anew for each bucket. Nodes that are then still apart from their leader's class are
-    compared with all others in the bucket, so that no link is lost and large groups cost one pair a node.
+    one leader, chosen anew for each bucket, which connects most of a large group at one pair a node. Nodes
+    that are then still apart from the main class of their bucket are compared with its other nodes; large
+    buckets are first divided by narrower keys.
     """
     rows = docs.select("doc_id", text_hash(docs).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -196,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.xxhash64("copy", "bucket").alias("draw"), "copy")).alias("leader"), F.count(F.lit(1)).alias("size")
     )
     shared = written(
-        members.join(leaders.filter("size > 1"), "bucket").select("bucket", "copy", F.col("leader.copy").alias("leader")), "buckets"
+        members.join(leaders.filter("size > 1"), "bucket").select("bucket", "copy", F.col("leader.copy").alias("leader"), "size"), "buckets"
     )
     pairs = shared.filter("copy != leader").select(F.least("copy", "leader").alias("a"), F.greatest("copy", "leader").alias("b"))
     links = _similar(docs, nodes, pairs.distinct())
@@ -206,10 +237,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         found = roots.select(F.col("node").alias(node), F.col("root").alias("found"))
         return frame.join(found, node, "left").withColumn(name, F.coalesce("found", node)).drop("found")
 
-    placed = written(rooted(rooted(shared, "copy", "root"), "leader", "leader_root"), "placed_buckets")
-    apart = placed.filter("root != leader_root").select("bucket", F.col("copy").alias("x"), F.col("root").alias("x_root"))
-    rest = placed.filter("copy != leader").join(apart, "bucket").filter("copy != x and root != x_root")
-    rest = rest.select(F.least("copy", "x").alias("a"), F.greatest("copy", "x").alias("b")).distinct()
+    placed = written(rooted(shared, "copy", "root").select("bucket", "copy", "root", "size"), "placed_buckets")
+    mixed = placed.filter(F.col("size") > LARGE_BUCKET).groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    crowded = placed.join(mixed.filter("low != high"), "bucket", "left_semi").select("copy", "root").distinct()
+    narrow = nodes.select("copy", "signature").join(crowded, "copy").mapInArrow(_narrow_keys, "copy long, root long, keys array<long>")
+    few = placed.filter(F.col("size") <= LARGE_BUCKET).select("bucket", "copy", "root")
+    rest = _still_apart(few.unionByName(narrow.select(F.explode("keys").alias("bucket"), "copy", "root")))
     more = _similar(docs, nodes, rest)
     if not more.isEmpty():
         roots = components(links.unionByName(more))
