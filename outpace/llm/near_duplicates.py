@@ -31,8 +31,8 @@ COORDINATES = BANDS * BAND_WIDTH
 # Shares of equal coordinates that differ from the similarity by three standard deviations.
 _SPREAD = 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
 # Keys of this many coordinates, drawn anew, part the members of large buckets that are less alike.
-# Pairs of similarity 0.8 share at least one of them with probability 0.998, pairs of 0.6 with 0.2.
-NARROW_KEYS, NARROW_WIDTH = 96, 12
+# Pairs of similarity 0.8 share at least one of them with probability 0.999, pairs of 0.6 with 0.38.
+NARROW_KEYS, NARROW_WIDTH = 48, 9
 LARGE_BUCKET = 20
 SURE, HOPELESS = SIMILARITY + _SPREAD, SIMILARITY - _SPREAD
 

@@ -19,7 +19,7 @@ WINDOW = 1024
 END_OF_DOCUMENT = 0
 
 # Tokens that a task holds at a time; their windows are closed together.
-BLOCK_TOKENS = 1 << 23
+BLOCK_TOKENS = 1 << 22
 
 
 class OpenWindows:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 # Segments that a task remembers; others are tokenised again wherever they come up.
-REMEMBERED = 800_000
+REMEMBERED = 400_000
 
 _UNEVEN = re.compile(r"\s[ \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
