@@ -100,9 +100,11 @@ def gradient_boosting(
 ) -> GBTClassifier:
     """Log-loss boosted trees. MLlib has no minimum-rows-to-split, so a split must leave
     at least ``max(min_leaf, ceil(min_split / 2))`` rows on each side."""
+    if max_depth > MAX_DEPTH:
+        raise ValueError(f"trees can be {MAX_DEPTH} levels deep at most, not {max_depth}")
     return GBTClassifier(
         maxIter=trees,
-        maxDepth=min(max_depth, MAX_DEPTH),
+        maxDepth=max_depth,
         stepSize=learning_rate,
         subsamplingRate=subsample,
         minInstancesPerNode=max(min_leaf, math.ceil(min_split / 2)),

@@ -172,27 +172,27 @@ def with_ema_macd(df: DataFrame, block_length: int) -> DataFrame:
 EMA_BLOCK = ema_block_length([12, 26, 9])
 
 
-def benchmark_frame(bars: DataFrame, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
-    """Per-date benchmark close, one-session return, and next-week return on Fridays.
+def benchmark_frame(bars: DataFrame, benchmark: str = BENCHMARK_SYMBOL, weekday: int = 4) -> DataFrame:
+    """Per-date benchmark close, one-session return, and next-week return on one weekday (Friday is 4).
 
     One row per date the benchmark has a bar: at most one per calendar day of
     the loaded span, which bounds what is broadcast to the panel.
     """
     w = symbol_window()
-    friday = F.weekday("date") == 4
-    # Fridays and other days in separate window partitions: lead() within the
-    # Friday partition is the next Friday row, in the same pass as the daily lag.
-    wf = Window.partitionBy("symbol", friday).orderBy("date")
+    sampled = F.weekday("date") == weekday
+    # Sampled and other days in separate window partitions: lead() within the
+    # sampled partition is the next sampled row, in the same pass as the daily lag.
+    wf = Window.partitionBy("symbol", sampled).orderBy("date")
     b = bars.filter(F.col("symbol") == benchmark).select(
         "date",
         "close",
         (div(F.col("close"), F.lag("close", 1).over(w)) - 1).alias("daily_return"),
         F.lead("open", 1).over(w).alias("next_open"),
-        F.lead("close", 1).over(wf).alias("_next_friday_close"),
-        friday.alias("_friday"),
+        F.lead("close", 1).over(wf).alias("_next_close"),
+        sampled.alias("_sampled"),
     )
-    fr = F.when(F.col("_friday"), forward_return(F.col("_next_friday_close"), F.col("next_open")))
-    return b.withColumn("forward_return", fr).drop("_next_friday_close", "_friday")
+    fr = F.when(F.col("_sampled"), forward_return(F.col("_next_close"), F.col("next_open")))
+    return b.withColumn("forward_return", fr).drop("_next_close", "_sampled")
 
 
 def forward_return(next_friday_close: Column, next_open: Column) -> Column:
@@ -200,7 +200,9 @@ def forward_return(next_friday_close: Column, next_open: Column) -> Column:
     return div(next_friday_close - next_open, next_open) * 100
 
 
-def daily_core(bars: DataFrame, benchmark_bars: DataFrame | None = None, benchmark: str = BENCHMARK_SYMBOL) -> DataFrame:
+def daily_core(
+    bars: DataFrame, benchmark_bars: DataFrame | None = None, benchmark: str = BENCHMARK_SYMBOL, weekday: int = 4
+) -> DataFrame:
     """All daily indicators plus the benchmark's forward return and block columns.
 
     ``bars`` holds (symbol, date, open, high, low, close, volume, dividends,
@@ -211,7 +213,7 @@ def daily_core(bars: DataFrame, benchmark_bars: DataFrame | None = None, benchma
     from outpace.session import bounded_broadcast
 
     source = bars if benchmark_bars is None else benchmark_bars
-    bench = benchmark_frame(source, benchmark).select(
+    bench = benchmark_frame(source, benchmark, weekday).select(
         "date",
         F.col("daily_return").alias("benchmark_return"),
         F.col("forward_return").alias("benchmark_forward_return"),

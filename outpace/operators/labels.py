@@ -44,5 +44,5 @@ def weekly_panel(
     The benchmark series comes from ``benchmark_bars`` when given (for
     example when ``bars`` holds only some symbols), else from ``bars``.
     """
-    daily = daily_core(bars, benchmark_bars=benchmark_bars, benchmark=benchmark)
+    daily = daily_core(bars, benchmark_bars=benchmark_bars, benchmark=benchmark, weekday=weekday)
     return label_weekly(daily, weekday).select(*WEEKLY_PANEL_COLUMNS)

@@ -177,7 +177,7 @@ def soft_vote_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     """
     inputs = model_inputs(spark, data_dir)
     model = fit_ensemble(inputs, cutoff)
-    model.save(model_path or f"{inputs.root}/ensemble")
+    model.save(model_path or f"{inputs.root}/ensemble_{cutoff}")
     return model.transform(_from(inputs.training, cutoff)).select(*VOTE_COLUMNS)
 
 
@@ -216,9 +216,9 @@ def weekly_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
         ).select(*cols)
     model = fit_ensemble(inputs, cutoff)
     scored = model.transform(panel).drop("p_logistic", "p_svm", "p_boosting")
-    ranked = scored.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("date").orderBy(F.desc("predicted"), "symbol")).cast("int")
-    ).withColumn("as_of", F.lit(as_of).cast("date"))
+    ranked = scored.withColumn("as_of", F.lit(as_of).cast("date")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("as_of").orderBy(F.desc("predicted"), "symbol", "date")).cast("int")
+    )
     root = out or f"{inputs.root}/rankings"
     write_dated(ranked.select(*cols).repartition(1).sortWithinPartitions("as_of", "rank"), root, "as_of")
     return spark.read.parquet(root).filter(F.col("as_of") == F.lit(as_of).cast("date")).select(*cols)
@@ -227,13 +227,14 @@ def weekly_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
 def score_with_saved_ensemble(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the latest Friday's model-ready rows with a saved ensemble, without refitting.
 
-    When ``model_path`` is not given, the ensemble of ``soft_vote_scores``
-    (default cutoff) is fitted and saved first.
+    When ``model_path`` is not given, it is the ensemble that ``soft_vote_scores``
+    saved for the default cutoff; only if there is none yet, it is fitted and saved.
     """
     inputs = model_inputs(spark, data_dir)
     if model_path is None:
-        model_path = f"{inputs.root}/ensemble"
-        fit_ensemble(inputs, DEFAULT_CUTOFF).save(model_path)
+        model_path = f"{inputs.root}/ensemble_{DEFAULT_CUTOFF}"
+        if not committed(spark, f"{model_path}/metadata"):
+            fit_ensemble(inputs, DEFAULT_CUTOFF).save(model_path)
     model = SoftVoteModel.load(spark, model_path)
     latest = inputs.tables.screened.agg(F.max("date")).scalar()
     rows = inputs.training.filter(F.col("date") == latest)

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from outpace.operators.indicators import EmaSpec, daily_core, ema_block_length, with_ema, with_row_blocks
+from outpace.operators.labels import weekly_panel
 from outpace.schema import DAILY_PANEL_COLUMNS
 
 BAR = "symbol string, date date, open double, high double, low double, close double, volume bigint, dividends double, stock_splits double"
@@ -112,3 +113,11 @@ def test_past_features_ignore_future_bars(spark):
     a = daily_core(full).filter(F.col("date") < cut).select(*cols).orderBy("symbol", "date").collect()
     b = daily_core(early).filter(F.col("date") < cut).select(*cols).orderBy("symbol", "date").collect()
     assert a == b
+
+
+def test_labels_of_another_weekday_use_its_benchmark_weeks(spark):
+    start = dt.date(2023, 1, 2)
+    days = [start + dt.timedelta(days=7 * w + d) for w in range(6) for d in range(5)]
+    rows = [(s, d, *[p] * 4, 100, 0.0, 0.0) for s, step in (("^BRX", 0.1), ("S", 1.0)) for i, d in enumerate(days) for p in [100 + step * i]]
+    got = weekly_panel(spark.createDataFrame(rows, BAR), weekday=0).filter("symbol = 'S'").orderBy("date").collect()
+    assert [(r.label, r.label_known) for r in got] == [(1, True)] * 5 + [(0, False)]
