@@ -119,6 +119,7 @@ def pack(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = Non
                     ids, documents, held = [], [], 0
         if documents:
             yield from close(pa.concat_arrays(ids), documents, sequence)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(
         fill, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

@@ -127,3 +127,4 @@ def blocks_of(batch: pa.RecordBatch, column: str, most: int = 4 * BLOCK):
         total += n
     if begin < batch.num_rows:
         yield batch.slice(begin)
+    pa.default_memory_pool().release_unused()  # workers live on and share an executor's memory
