@@ -108,8 +108,20 @@ def _narrow_keys(batches):
         for j in range(NARROW_WIDTH):
             keys = mix(keys * _STEP + signatures[:, drawn[:, j]])
         offsets = np.arange(0, keys.size + 1, NARROW_KEYS, dtype=np.int32)
-        arrays = [batch.column("copy"), batch.column("root"), pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())]
-        yield pa.RecordBatch.from_arrays(arrays, names=["copy", "root", "keys"])
+        arrays = [batch.column("copy"), pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())]
+        yield pa.RecordBatch.from_arrays(arrays, names=["copy", "keys"])
+
+
+def _with_leader(members: DataFrame) -> DataFrame:
+    """The members (bucket, copy) of buckets of two nodes or more, with the bucket's size and a leader drawn for it alone."""
+    drawn = F.min(F.struct(F.xxhash64("copy", "bucket").alias("draw"), "copy"))
+    leaders = members.groupBy("bucket").agg(drawn.alias("leader"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    return members.join(leaders, "bucket").select("bucket", "copy", F.col("leader.copy").alias("leader"), "size")
+
+
+def _led(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node and its leader."""
+    return members.select(F.least("copy", "leader").alias("a"), F.greatest("copy", "leader").alias("b")).distinct()
 
 
 def _still_apart(members: DataFrame) -> DataFrame:
@@ -206,9 +218,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     largest. An empty table gives an empty result.
 
     Texts with equal signatures are one node. In each bucket of a band every node is first compared with
-    one leader, chosen anew for each bucket, which connects most of a large group at one pair a node. Nodes
-    that are then still apart from the main class of their bucket are compared with its other nodes; large
-    buckets are first divided by narrower keys.
+    one leader, chosen anew for each bucket, which connects most of a large group at one pair a node. Large
+    buckets that still hold several classes are divided by narrower keys, whose leaders are nearer. Nodes that
+    are then still apart from the main class of their bucket are compared with its other nodes.
     """
     rows = docs.select("doc_id", text_hash(docs).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -222,15 +234,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         ),
         "signature_nodes",
     )
-    members = nodes.select("copy", F.explode("bands").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(
-        F.min(F.struct(F.xxhash64("copy", "bucket").alias("draw"), "copy")).alias("leader"), F.count(F.lit(1)).alias("size")
-    )
-    shared = written(
-        members.join(leaders.filter("size > 1"), "bucket").select("bucket", "copy", F.col("leader.copy").alias("leader"), "size"), "buckets"
-    )
-    pairs = shared.filter("copy != leader").select(F.least("copy", "leader").alias("a"), F.greatest("copy", "leader").alias("b"))
-    links = _similar(docs, nodes, pairs.distinct())
+    shared = written(_with_leader(nodes.select("copy", F.explode("bands").alias("bucket"))), "buckets")
+    links = _similar(docs, nodes, _led(shared.filter("copy != leader")))
     roots = components(links)
 
     def rooted(frame: DataFrame, node: str, name: str) -> DataFrame:
@@ -239,10 +244,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = written(rooted(shared, "copy", "root").select("bucket", "copy", "root", "size"), "placed_buckets")
     mixed = placed.filter(F.col("size") > LARGE_BUCKET).groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    crowded = placed.join(mixed.filter("low != high"), "bucket", "left_semi").select("copy", "root").distinct()
-    narrow = nodes.select("copy", "signature").join(crowded, "copy").mapInArrow(_narrow_keys, "copy long, root long, keys array<long>")
-    few = placed.filter(F.col("size") <= LARGE_BUCKET).select("bucket", "copy", "root")
-    rest = _still_apart(few.unionByName(narrow.select(F.explode("keys").alias("bucket"), "copy", "root")))
+    crowded = placed.join(mixed.filter("low != high"), "bucket", "left_semi").select("copy").distinct()
+    keys = nodes.select("copy", "signature").join(crowded, "copy").mapInArrow(_narrow_keys, "copy long, keys array<long>")
+    narrow = written(_with_leader(keys.select("copy", F.explode("keys").alias("bucket"))), "narrow_buckets")
+    apart = rooted(rooted(narrow, "copy", "root"), "leader", "leader_root").filter("root != leader_root")
+    nearer = _similar(docs, nodes, _led(apart))
+    if not nearer.isEmpty():
+        links = links.unionByName(nearer)
+        roots = components(links)
+    few = placed.filter(F.col("size") <= LARGE_BUCKET).select("bucket", "copy")
+    rest = _still_apart(rooted(few.unionByName(narrow.select("bucket", "copy")), "copy", "root"))
     more = _similar(docs, nodes, rest)
     if not more.isEmpty():
         roots = components(links.unionByName(more))
