@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from outpace.llm.samples import held_out, training_sample
 from outpace.llm.tables import text_hash, without, written
-from outpace.llm.words import BLOCK, Words, blocks_of, words_of
+from outpace.llm.words import Words, blocks_of, words_of
 
 # Labelled documents of each language that the model is fitted on, at most.
 SAMPLE_ROWS = 500
@@ -29,6 +29,8 @@ SLOTS = 1 << 16
 CHAIN = 64
 # Texts whose features are worked on at a time while fitting.
 PART = 200
+# Bytes of text labelled at a time: the work takes some 120 times as much memory.
+LABELLED = 1 << 18
 UNDETERMINED = "und"
 
 
@@ -174,7 +176,7 @@ def languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     def label(batches):
         names = model.value.languages
         for batch in batches:
-            for part in blocks_of(batch, "text", BLOCK):
+            for part in blocks_of(batch, "text", LABELLED):
                 words = words_of(part.column("text"), AFFIXES)
                 count = np.diff(words.bounds)
                 n = part.num_rows
