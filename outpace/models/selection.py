@@ -7,11 +7,10 @@ import random
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outpace.models.concurrency import default_parallelism, fit_partitions
+from outpace.models.concurrency import default_parallelism, fit_partitions, run_all
 from outpace.models.estimators import FEATURES, LABEL, assemble, gradient_boosting, random_forest
 from outpace.operators.cleaning import split_fraction
 
@@ -79,16 +78,19 @@ def scaled_vectors(df: DataFrame, features: list[str], stats: list) -> DataFrame
     return assemble(df.select(*[c for c in df.columns if c not in features], *cols), features)
 
 
-def _cross_validate(estimator, grid, data: DataFrame, folds: int, parallelism: int) -> list[float]:
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=exact_auc_evaluator(),
-        numFolds=folds,
-        foldCol="fold",
-        parallelism=parallelism,
-    )
-    return list(cv.fit(data).avgMetrics)
+def _cross_validate(estimator, grid, data: DataFrame, folds: int, parallelism: int, cost=lambda params: 0) -> list[float]:
+    """Mean validation AUC of each parameter map; all fits of all folds share one pool, the costliest first."""
+    evaluator = exact_auc_evaluator()
+
+    def fit_of(params, fold):
+        def score() -> float:
+            model = estimator.fit(data.filter(F.col("fold") != fold), params)
+            return evaluator.evaluate(model.transform(data.filter(F.col("fold") == fold)))
+        return score
+
+    todo = sorted(((i, k) for i in range(len(grid)) for k in range(folds)), key=lambda t: -cost(grid[t[0]]))
+    scores = dict(zip(todo, run_all([fit_of(grid[i], k) for i, k in todo], parallelism)))
+    return [sum(scores[i, k] for k in range(folds)) / folds for i in range(len(grid))]
 
 
 def logistic_grid_search(search: DataFrame, folds: int = 5, parallelism: int | None = None) -> DataFrame:
@@ -135,7 +137,8 @@ def boosting_random_search(search: DataFrame, n_iter: int = 20, folds: int = 5,
     n = search.count()
     data = fit_partitions(search, n).persist()
     try:
-        scores = _cross_validate(gbt, grid, data, folds, parallelism or default_parallelism(search))
+        levels = lambda params: params[gbt.maxIter] * params[gbt.maxDepth]  # each is a Spark job
+        scores = _cross_validate(gbt, grid, data, folds, parallelism or default_parallelism(search), levels)
     finally:
         data.unpersist()
     best = max(range(len(settings)), key=lambda i: scores[i])

@@ -23,18 +23,14 @@ def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarte
         periods = periods[::-1]
     touched: set[int] = set()
     for p in periods:
-        touched.update(table.upsert(records.filter(period_col == F.lit(p))))
+        end = F.lit(p) + F.expr(f"INTERVAL 1 {period}")
+        touched.update(table.upsert(records.filter((F.col("received_at") >= F.lit(p)) & (F.col("received_at") < end))))
     return sorted(touched)
 
 
 def merge_bar_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the whole feed quarter by quarter, newest first, then replay the oldest quarter.
-
-    Out-of-order and repeated batches leave exactly the current bars.
-    """
+    """Upsert the whole feed quarter by quarter, newest first; the order leaves no trace in the table."""
     table = BarsTable(spark, out or work_dir(spark, "bars_table"))
     records = feed(spark, data_dir)
     apply_in_batches(table, records, "quarter", "desc")
-    first = records.agg(F.min(F.date_trunc("quarter", "received_at"))).first()[0]
-    table.upsert(records.filter(F.date_trunc("quarter", "received_at") == F.lit(first)))
     return table.current().select(*CURRENT_BAR_COLUMNS)

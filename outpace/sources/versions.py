@@ -1,0 +1,64 @@
+"""Parquet tables of which some partitions are replaced at a time, in one atomic step."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    """A table partitioned by ``key``, with a log of where each partition lies.
+
+    A write puts new partitions into a folder of its own and then adds an entry to the log, which
+    counts once it is complete. A write that is interrupted before leaves the table as it was, and
+    nothing that a reader may be using is overwritten. Partitions that this object wrote and has
+    since replaced are deleted after the new entry counts.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark, self.root, self.key = spark, root, key
+        self._own: set[str] = set()
+
+    def _found(self, pattern: str) -> list[str]:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{pattern}")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [str(f.getPath().toString()) for f in found or []]
+
+    def _latest(self) -> tuple[int, dict[str, str]]:
+        entries = [int(path.split("/")[-2]) for path in self._found("log/*/_SUCCESS")]
+        if not entries:
+            return 0, {}
+        rows = self.spark.read.schema("part string, folder string").parquet(f"{self.root}/log/{max(entries)}").collect()
+        return max(entries), {r["part"]: r["folder"] for r in rows}
+
+    def read(self, schema: str | None = None, parts: list | None = None) -> DataFrame | None:
+        """All rows, or those of ``parts``, without the key column; None when there are no such partitions."""
+        wanted = None if parts is None else {str(p) for p in parts}
+        folders = [f"{self.root}/{f}" for p, f in sorted(self._latest()[1].items()) if wanted is None or p in wanted]
+        if not folders:
+            return None
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def replace(self, rows: DataFrame, parts: list) -> None:
+        """Make ``rows`` the whole content of ``parts``, to which all of them belong."""
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.partitionBy(self.key).parquet(f"{self.root}/{folder}")
+        names = [path.split("/")[-1] for path in self._found(f"{folder}/{self.key}=*")]
+        new = {name.split("=", 1)[1]: f"{folder}/{name}" for name in names}
+        number, old = self._latest()
+        kept = {p: f for p, f in old.items() if p not in {str(x) for x in parts}}
+        self._commit(number + 1, kept | new)
+        self._own |= set(new.values())
+        for replaced in (set(old.values()) - set(kept.values())) & self._own:
+            self._delete(replaced)
+
+    def _commit(self, number: int, folders: dict[str, str]) -> None:
+        entry = self.spark.createDataFrame(sorted(folders.items()), "part string, folder string")
+        entry.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/log/{number}")
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._own.discard(folder)

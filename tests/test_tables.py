@@ -1,6 +1,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from outpace.schema import FEED_SCHEMA, weekly_panel_schema
@@ -62,3 +63,29 @@ def test_dated_write_replaces_only_its_date(spark):
     write_dated(spark.createDataFrame([("W", 1, a)], schema), root)
     got = sorted((r.symbol, r.as_of) for r in spark.read.parquet(root).collect())
     assert got == [("W", a), ("Z", b)]
+
+
+def test_interrupted_upsert_loses_nothing_and_other_months_stay(spark, monkeypatch):
+    # Feed records made up for this test.
+    t = dt.datetime(2023, 3, 1, 21)
+    rows = [(i, "AA", dt.date(2023, m, 3), 1.0, 1.0, 1.0, float(i), 10, 0.0, 0.0, "close_feed", t + dt.timedelta(days=i))
+            for i, m in ((1, 1), (2, 2), (3, 2))]
+    recs = normalized_records(spark.createDataFrame(rows, FEED_SCHEMA), None)
+    root = tempfile.mkdtemp(prefix="bars-", dir="/tmp") + "/t"
+    table = BarsTable(spark, root)
+    table.upsert(recs.filter("update_id < 3"))
+    before = table.months._latest()[1]
+
+    def interrupted(*args):
+        raise RuntimeError("interrupted")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table.months, "_commit", interrupted)
+        with pytest.raises(RuntimeError, match="interrupted"):
+            table.upsert(recs.filter("update_id = 3"))
+    restarted = BarsTable(spark, root)
+    assert sorted(r.update_id for r in restarted.current().collect()) == [1, 2]
+    restarted.upsert(recs.filter("update_id = 3"))
+    assert sorted(r.update_id for r in restarted.current().collect()) == [1, 3]
+    after = restarted.months._latest()[1]
+    assert after["2023-01"] == before["2023-01"] and after["2023-02"] != before["2023-02"]
