@@ -17,14 +17,13 @@ def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarte
     The periods are a short list (one per quarter of the feed's span); each
     upsert is a distributed job over that period's records.
     """
-    period_col = F.date_trunc(period, "received_at")
-    periods = [r[0] for r in records.select(period_col.alias("p")).distinct().orderBy("p").collect()]
-    if order == "desc":
-        periods = periods[::-1]
+    received = F.col("received_at")
+    begins = records.filter(received.isNotNull()).select(F.date_trunc(period, received).alias("p")).distinct().orderBy("p")
+    starts = [r["p"] for r in begins.collect()]
+    spans = [received >= F.lit(a) if b is None else (received >= F.lit(a)) & (received < F.lit(b)) for a, b in zip(starts, [*starts[1:], None])]
     touched: set[int] = set()
-    for p in periods:
-        end = F.lit(p) + F.expr(f"INTERVAL 1 {period}")
-        touched.update(table.upsert(records.filter((F.col("received_at") >= F.lit(p)) & (F.col("received_at") < end))))
+    for span in reversed(spans) if order == "desc" else spans:
+        touched.update(table.upsert(records.filter(span)))
     return sorted(touched)
 
 
