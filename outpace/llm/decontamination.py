@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from outpace.llm.tables import text_hash, without, written
+from outpace.llm.tables import map_texts, text_hash, without, written
 from outpace.llm.words import blocks_of, mix, words_of
 
 # Edits allowed for each word of an item.
@@ -181,7 +181,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = spark.createDataFrame([], schema)
     items = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").distinct().toLocalIterator())
     while block := list(itertools.islice(items, ITEMS_PER_PASS)):
-        found = found.unionByName(rows.mapInArrow(_searcher(spark.sparkContext.broadcast(BenchmarkIndex(block))), schema))
+        found = found.unionByName(map_texts(rows, _searcher(spark.sparkContext.broadcast(BenchmarkIndex(block))), schema))
     return found
 
 

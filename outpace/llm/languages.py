@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpace.llm.samples import held_out, training_sample
-from outpace.llm.tables import text_hash, without, written
+from outpace.llm.tables import map_texts, text_hash, without, written
 from outpace.llm.words import Words, blocks_of, words_of
 
 # Labelled documents of each language that the model is fitted on, at most.
@@ -196,7 +196,8 @@ def languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
                     names=["doc_id", "text_hash", "held_out", "lang_pred", "score", "runs"],
                 )
 
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         label,
         f"doc_id {kind}, text_hash long, held_out boolean, lang_pred string, score double, runs array<struct<lang: string, words: int>>",
     )

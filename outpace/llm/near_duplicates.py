@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from outpace.llm.components import components
-from outpace.llm.tables import text_hash, without, written
+from outpace.llm.tables import map_texts, text_hash, without, written
 from outpace.llm.words import BLOCK, blocks_of, mix, words_of
 from outpace.session import bounded_broadcast
 
@@ -201,7 +201,7 @@ def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", text_hash(docs).alias("text_hash"), "text")
     same = texts["doc_id"].eqNullSafe(F.col("example.doc_id")) & (texts["text_hash"] == F.col("example.text_hash"))
     texts = texts.join(bounded_broadcast(chosen), same).select("copy", "text")
-    sets = written(texts.mapInArrow(_shingle_sets, "copy long, units binary").dropDuplicates(["copy"]), "shingle_sets")
+    sets = written(map_texts(texts, _shingle_sets, "copy long, units binary").dropDuplicates(["copy"]), "shingle_sets")
     for side in ("a", "b"):
         close = close.join(sets.select(F.col("copy").alias(side), F.col("units").alias(f"units_{side}")), side)
     exact = close.filter(_similarity("units_a", "units_b") >= SIMILARITY).select("a", "b")
@@ -225,7 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", text_hash(docs).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     signed = written(
-        rows.mapInArrow(_sign, f"doc_id {kind}, text_hash long, copy long, bands array<long>, signature binary"), "signatures"
+        map_texts(rows, _sign, f"doc_id {kind}, text_hash long, copy long, bands array<long>, signature binary"), "signatures"
     )
     nodes = written(
         signed.filter("copy is not null").groupBy("copy").agg(

@@ -13,13 +13,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outpace.llm.tables import map_texts
 from outpace.llm.tokenizers import segment_ids, vocabulary
 
 WINDOW = 1024
 END_OF_DOCUMENT = 0
 
 # Tokens that a task holds at a time; their windows are closed together.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 20
 
 
 class OpenWindows:
@@ -121,7 +122,8 @@ def pack(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = Non
             yield from close(pa.concat_arrays(ids), documents, sequence)
         pa.default_memory_pool().release_unused()
 
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         fill, f"doc_id {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 from outpace.session import work_dir
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
+    """``rows.mapInArrow`` with batches of about 4 MB, since texts are long and both sides hold a whole batch.
+
+    The batch size is a setting of the session and changes no result; one that the user chose stays.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES, None) is None:
+        conf.set(_BATCH_BYTES, "4m")
+    return rows.mapInArrow(function, schema)
+
 
 def written(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a table in the shared folder, so that lost executors repeat nothing before it."""

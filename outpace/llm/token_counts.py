@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outpace.llm.tables import map_texts
 from outpace.llm.tokenizers import REMEMBERED, segments, tokenizer_of, vocabulary
 
 TOKEN_LIMIT = 1024
@@ -154,7 +155,7 @@ def token_counts(
     names = ["doc_id", "n_bytes", "n_tokens", "fitting_chars"] + ["prefix_tokens"] * keep_prefixes
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_bytes long, n_tokens long, fitting_chars long" + ", prefix_tokens array<int>" * keep_prefixes
-    return rows.mapInArrow(count, schema)
+    return map_texts(rows, count, schema)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpace.llm.samples import held_out, training_sample
+from outpace.llm.tables import map_texts
 from outpace.llm.words import blocks_of, words_of
 
 # Labelled documents of each class that the model is fitted on, at most.
@@ -139,7 +140,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
                     names=["doc_id", "held_out", "score", "offending"],
                 )
 
-    return rows.mapInArrow(
+    return map_texts(
+        rows,
         score, f"doc_id {kind}, held_out boolean, score double, offending array<struct<sentence: string, score: double>>"
     )
 
