@@ -1,60 +1,43 @@
 """Benchmark passages in documents, found by edit distance.
 
-A random walk reads a passage word by word and repeats some words; two walks
-with the same random choices fall back into step soon after an edit, so that a
-small edit distance becomes a small Hamming distance. Keys made of a few sampled
-places of such walks are compared between the benchmark's items and windows of
-their size in every document. Repeating this with new walks finds nearly all
-passages; an exact edit distance then decides.
+An item that may have k edits is cut into k + 1 pieces. An edit changes one piece
+at most, so every passage within the limit holds some piece word for word,
+wherever its edits are. All places of pieces are looked up in the documents; an
+exact edit distance of the words around each place then decides.
 """
 
 from __future__ import annotations
 
 import itertools
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outpace.llm.tables import map_texts, text_hash, without, written
-from outpace.llm.words import blocks_of, mix, words_of
+from outpace.llm.words import blocks_of, words_of
 
 # Edits allowed for each word of an item.
 EDIT_SHARE = 0.2
 # Shorter items say too little to tell a leak from common speech; they are not searched.
 LEAST_WORDS = 8
-# Walks for each item, and places sampled from each; together they find over 95 % of passages at the edit limit.
-WALKS, SAMPLED = 16, 3
 # Items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 5000
 
 _TABLE_BITS = 20
+_STEP = 0x9E3779B97F4A7C15
 
 
-@dataclass
-class SizeClass:
-    """Items of about the same length, with the keys of their walks."""
+def _sequence_keys(words: np.ndarray, longest: int):
+    """For each n up to ``longest``, the keys of the n words from each place on."""
+    keys = np.zeros(len(words), np.uint64)
+    for n in range(1, min(longest, len(words)) + 1):
+        keys = keys[: len(words) - n + 1] + words[n - 1 :] * np.uint64(pow(_STEP, n, 2**64))
+        yield n, keys
 
-    width: int
-    edits: int
-    keys: list[np.ndarray]
-    items: list[np.ndarray]
 
-
-def _walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int, walk: int) -> np.ndarray:
-    """One key for the walk from each start; ``words`` ends with a zero, which is read beyond a text's end."""
-    rng = np.random.default_rng([width, walk])
-    steps = max(width, SAMPLED)
-    sampled = set(rng.choice(steps, SAMPLED, replace=False).tolist())
-    choices = rng.integers(1, 2**63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    at, key = starts.copy(), np.full(len(starts), walk, np.uint64)
-    for step in range(max(sampled) + 1):
-        word = np.take(words, np.where(at < ends, at, len(words) - 1))
-        if step in sampled:
-            key = mix(key * np.uint64(31) + word)
-        at += (word * choices[step] >> np.uint64(63)).view(np.int64)
-    return key
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
 
 def edit_distance_within(item: dict, length: int, text: list[int]) -> int:
@@ -78,36 +61,30 @@ def edit_distance_within(item: dict, length: int, text: list[int]) -> int:
 
 
 class BenchmarkIndex:
-    """Items by size class, their vocabulary, and the keys of their walks."""
+    """Items and the keys of their pieces, by the pieces' number of words."""
 
     def __init__(self, items: list[tuple]):
         words = words_of(pa.array([text for _, text in items], pa.string()))
         counts = np.diff(words.bounds)
-        kept = np.flatnonzero(counts >= LEAST_WORDS)
         self.ids = [item for item, _ in items]
-        self.words = [words.hashes[a:b].tolist() for a, b in zip(words.bounds, words.bounds[1:])]
-        self.places = [self._places(w) for w in self.words]
-        ended = np.append(words.hashes, np.uint64(0))
-        size_class = np.zeros(len(items), np.int64)
-        self.classes: list[SizeClass] = []
-        width = LEAST_WORDS
-        while len(kept) and width <= counts[kept].max():
-            end = max(width + 1, int(width * 1.25))
-            own = kept[(counts[kept] >= width) & (counts[kept] < end)]
-            if len(own):
-                size_class[own] = len(self.classes) + 1
-                found = SizeClass(width, int(EDIT_SHARE * counts[own].max()), [], [])
-                for walk in range(WALKS):
-                    keys = _walk_keys(ended, words.bounds[own], words.bounds[own + 1], width, walk)
-                    order = np.argsort(keys)
-                    found.keys.append(keys[order])
-                    found.items.append(own[order])
-                self.classes.append(found)
-            width = end
-        # for each word, the size classes that use it
-        self.slots = np.zeros((len(self.classes), 1 << _TABLE_BITS), bool)
-        for c in range(len(self.classes)):
-            self.slots[c, self._slot(words.hashes[size_class[words.text_of] == c + 1])] = True
+        self.lengths = counts
+        self.limits = (EDIT_SHARE * counts).astype(np.int64)
+        self.places = [self._places(words.hashes[a:b].tolist()) for a, b in zip(words.bounds, words.bounds[1:])]
+        pieces: dict[int, list[tuple[int, int]]] = {}
+        for item in np.flatnonzero(counts >= LEAST_WORDS).tolist():
+            parts = int(self.limits[item]) + 1
+            cuts = [int(counts[item]) * i // parts for i in range(parts + 1)]
+            for begin, end in zip(cuts, cuts[1:]):
+                pieces.setdefault(end - begin, []).append((item, begin))
+        # for each number of words: sorted keys, the item and offset of each, and the slots in use
+        self.pieces: dict[int, tuple[np.ndarray, ...]] = {}
+        for n, keys in _sequence_keys(words.hashes, max(pieces, default=0)):
+            if n in pieces:
+                item, offset = np.array(pieces[n]).T
+                own = keys[words.bounds[item] + offset]
+                order, used = np.argsort(own), np.zeros(1 << _TABLE_BITS, bool)
+                used[_slot(own)] = True
+                self.pieces[n] = own[order], item[order], offset[order], used
 
     @staticmethod
     def _places(words: list[int]) -> dict:
@@ -116,49 +93,39 @@ class BenchmarkIndex:
             places[word] = places.get(word, 0) | 1 << i
         return places
 
-    @staticmethod
-    def _slot(words: np.ndarray) -> np.ndarray:
-        return (words >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
-
-    def _candidates(self, words):
-        """(text, start, item) of windows that share a key with an item.
+    def _candidates(self, words) -> np.ndarray:
+        """Distinct (text, item, stretch) where a piece occurs.
 
-        A passage within the edit limit has at most that many words that are not the item's, so windows
-        with more words foreign to the whole size class are left out first.
+        The item would begin at a word of that stretch, which is one word longer than the item's edit limit.
         """
-        slots, ended = self._slot(words.hashes), np.append(words.hashes, np.uint64(0))
-        text = words.text_of
-        for c, size in enumerate(self.classes):
-            known = np.concatenate([[0], np.cumsum(self.slots[c][slots], dtype=np.int64)])
-            if len(known) <= size.width:
+        text, found = words.text_of, [np.zeros((0, 3), np.int64)]
+        for n, keys in _sequence_keys(words.hashes, max(self.pieces, default=0)):
+            if n not in self.pieces:
                 continue
-            starts = np.flatnonzero(known[size.width :] - known[: -size.width] >= size.width - size.edits)
-            starts = starts[text[starts] == text[starts + size.width - 1]]
-            ends = words.bounds[text[starts] + 1]
-            for walk in range(WALKS if len(starts) else 0):
-                keys = _walk_keys(ended, starts, ends, size.width, walk)
-                low = np.searchsorted(size.keys[walk], keys, side="left")
-                high = np.searchsorted(size.keys[walk], keys, side="right")
-                hit = np.flatnonzero(high > low)
-                for i, a, b in zip(hit.tolist(), low[hit].tolist(), high[hit].tolist()):
-                    for item in size.items[walk][a:b].tolist():
-                        yield int(text[starts[i]]), int(starts[i]), item
+            own, item, offset, used = self.pieces[n]
+            starts = np.flatnonzero(used[_slot(keys)])
+            starts = starts[text[starts] == text[starts + n - 1]]
+            low, high = (np.searchsorted(own, keys[starts], side=side) for side in ("left", "right"))
+            times = high - low
+            starts = np.repeat(starts, times)
+            piece = np.arange(len(starts)) + np.repeat(low - (np.cumsum(times) - times), times)
+            stretch = (starts - offset[piece]) // (self.limits[item[piece]] + 1)
+            found.append(np.unique(np.stack([text[starts], item[piece], stretch], axis=1), axis=0))
+        return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """(text, item, edits) of every passage found, the best for each text and item."""
         words = words_of(texts)
         best: dict[tuple[int, int], int] = {}
-        seen = set()
-        for text, start, item in self._candidates(words):
-            length = len(self.words[item])
-            limit = int(EDIT_SHARE * length)
-            place = (text, item, start // (limit + 1))
-            if place in seen or best.get((text, item)) == 0:
+        bounds, limits, lengths = words.bounds.tolist(), self.limits.tolist(), self.lengths.tolist()
+        for text, item, stretch in self._candidates(words).tolist():
+            limit, length, places = limits[item], lengths[item], self.places[item]
+            begin = stretch * (limit + 1) - limit
+            around = words.hashes[max(begin, bounds[text]) : min(begin + length + 3 * limit, bounds[text + 1])].tolist()
+            # each edit takes away one of the item's words at most
+            if len(places.keys() - set(around)) > limit:
                 continue
-            seen.add(place)
-            begin = max(start - 2 * limit - 1, words.bounds[text])
-            around = words.hashes[begin : min(start + length + 2 * limit + 1, words.bounds[text + 1])].tolist()
-            edits = edit_distance_within(self.places[item], length, around)
+            edits = edit_distance_within(places, length, around)
             if edits <= limit:
                 best[text, item] = min(edits, best.get((text, item), edits))
         return [(text, item, edits) for (text, item), edits in best.items()]
@@ -196,7 +163,7 @@ def _searcher(index):
                 chosen = part.select(["doc_id", "text_hash"]).take(pa.array(text))
                 yield pa.RecordBatch.from_arrays(
                     [*chosen.columns, pa.array([index.value.ids[i] for i in item]), pa.array(edits, pa.int32()),
-                     pa.array([len(index.value.words[i]) for i in item], pa.int32())],
+                     pa.array(index.value.lengths[list(item)], pa.int32())],
                     names=["doc_id", "text_hash", "item_id", "edits", "item_words"],
                 )
 

@@ -85,6 +85,19 @@ def test_edited_benchmark_passages_are_found(spark):
     assert benchmark_leaks(documents(spark, rows), benchmark.limit(0)).count() == 0
 
 
+def test_shortened_items_are_found_alone_and_at_the_end_of_a_document(spark):
+    items = [(i, prose(200 + i, n)) for i, n in enumerate([15, 18, 22, 27, 33, 41, 51])]
+    rows, edits = [], {}
+    for i, text in items:
+        words = text.split()
+        most = len(words) // 5
+        rows += [(i, " ".join(words[1:])), (10 + i, " ".join(words[:-most])), (20 + i, f"{prose(i, 60)} {' '.join(words[:-most])}")]
+        edits |= {(i, i): 1, (10 + i, i): most, (20 + i, i): most}
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_leaks(documents(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == edits
+
+
 def test_edit_distance_matches_the_plain_recursion():
     rng = random.Random(4)
     for _ in range(200):
