@@ -98,6 +98,20 @@ def test_shortened_items_are_found_alone_and_at_the_end_of_a_document(spark):
     assert {(r.doc_id, r.item_id): r.edits for r in found} == edits
 
 
+@pytest.mark.parametrize("part", ["beginning", "end", "every fifth word"])
+def test_items_at_the_edit_limit_are_found_wherever_the_edits_are(spark, part):
+    items, rows = [(i, prose(300 + i, 15 + i)) for i in range(40)], []
+    for i, text in items:
+        words = text.split()
+        most = len(words) // 5
+        for n in range(most):
+            words[{"beginning": n, "end": -1 - n, "every fifth word": 5 * n + 2}[part]] = f"reworded{n}"
+        rows.append((i, f"{prose(i, 50)} {' '.join(words)} {prose(i + 40, 50)}"))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = benchmark_leaks(documents(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i, _ in items}
+
+
 def test_edit_distance_matches_the_plain_recursion():
     rng = random.Random(4)
     for _ in range(200):
