@@ -28,12 +28,10 @@ SIMILARITY = 0.8
 # Texts of similarity 0.8 share at least one of 24 bands of 5 with probability 0.9999.
 BANDS, BAND_WIDTH = 24, 5
 COORDINATES = BANDS * BAND_WIDTH
-# Shares of equal coordinates that differ from the similarity by three standard deviations.
-_SPREAD = 3 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
-# Keys of this many coordinates, drawn anew, part the members of large buckets that are less alike.
-# Pairs of similarity 0.8 share at least one of them with probability 0.999, pairs of 0.6 with 0.38.
-NARROW_KEYS, NARROW_WIDTH = 48, 9
-LARGE_BUCKET = 20
+# Shares of equal coordinates that differ from the similarity by four standard deviations (about as rare as no shared band).
+_SPREAD = 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / COORDINATES)
+# Buckets of more nodes are compared in blocks, of about so many nodes and bytes of shingles, instead of pair by pair.
+LARGE_BUCKET, BLOCK_NODES, BLOCK_BYTES = 20, 512, 8 << 20
 SURE, HOPELESS = SIMILARITY + _SPREAD, SIMILARITY - _SPREAD
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -99,19 +97,6 @@ def _bands(signatures: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _narrow_keys(batches):
-    rng = np.random.default_rng(11)
-    drawn = np.stack([rng.choice(COORDINATES, NARROW_WIDTH, replace=False) for _ in range(NARROW_KEYS)])
-    for batch in batches:
-        signatures = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, COORDINATES)
-        keys = np.zeros((len(signatures), NARROW_KEYS), np.uint64) + np.arange(NARROW_KEYS, dtype=np.uint64)
-        for j in range(NARROW_WIDTH):
-            keys = mix(keys * _STEP + signatures[:, drawn[:, j]])
-        offsets = np.arange(0, keys.size + 1, NARROW_KEYS, dtype=np.int32)
-        arrays = [batch.column("copy"), pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())]
-        yield pa.RecordBatch.from_arrays(arrays, names=["copy", "keys"])
-
-
 def _with_leader(members: DataFrame) -> DataFrame:
     """The members (bucket, copy) of buckets of two nodes or more, with the bucket's size and a leader drawn for it alone."""
     drawn = F.min(F.struct(F.xxhash64("copy", "bucket").alias("draw"), "copy"))
@@ -124,14 +109,17 @@ def _led(members: DataFrame) -> DataFrame:
     return members.select(F.least("copy", "leader").alias("a"), F.greatest("copy", "leader").alias("b")).distinct()
 
 
-def _still_apart(members: DataFrame) -> DataFrame:
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with the main class, that of most of the bucket's nodes."""
+    main = members.groupBy("bucket").agg(F.mode("root", True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return written(members.join(main.filter("low != high").select("bucket", "main"), "bucket"), "mixed_buckets")
+
+
+def _still_apart(mixed: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that share a bucket but no class.
 
-    ``members`` holds bucket, copy and root. Each bucket has a main class, that of most of its nodes;
-    only the others are paired with nodes of other classes.
+    Only nodes outside their bucket's main class are paired with nodes of other classes.
     """
-    main = members.groupBy("bucket").agg(F.mode("root", True).alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = written(members.join(main.filter("low != high").select("bucket", "main"), "bucket"), "mixed_buckets")
     others = mixed.filter("root != main").select("bucket", F.col("copy").alias("x"), F.col("root").alias("x_root"))
     pairs = mixed.join(others, "bucket").filter("root != x_root")
     return pairs.select(F.least("copy", "x").alias("a"), F.greatest("copy", "x").alias("b")).distinct()
@@ -185,6 +173,15 @@ def _shingle_sets(batches):
             yield pa.RecordBatch.from_arrays([part.column("copy"), pa.array(sets, pa.binary())], names=["copy", "units"])
 
 
+def _sets_of(docs: DataFrame, nodes: DataFrame, needed: DataFrame) -> DataFrame:
+    """The shingle sets (copy, units) of the nodes in ``needed`` (copy)."""
+    chosen = written(nodes.join(needed, "copy", "left_semi").select("copy", "example"), "compared_texts")
+    texts = docs.select("doc_id", text_hash(docs).alias("text_hash"), "text")
+    same = texts["doc_id"].eqNullSafe(F.col("example.doc_id")) & (texts["text_hash"] == F.col("example.text_hash"))
+    texts = texts.join(bounded_broadcast(chosen), same).select("copy", "text")
+    return written(map_texts(texts, _shingle_sets, "copy long, units binary").dropDuplicates(["copy"]), "shingle_sets")
+
+
 def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose similarity is at least 0.8.
 
@@ -196,18 +193,76 @@ def _similar(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     rated = pairs.select("a", "b", _agreement("signature_a", "signature_b").alias("agreement"))
     rated = written(rated.filter(F.col("agreement") >= HOPELESS), "rated_pairs")
     close = rated.filter(F.col("agreement") < SURE)
-    needed = close.select(F.explode(F.array("a", "b")).alias("copy")).distinct()
-    chosen = written(nodes.join(needed, "copy", "left_semi").select("copy", "example"), "compared_texts")
-    texts = docs.select("doc_id", text_hash(docs).alias("text_hash"), "text")
-    same = texts["doc_id"].eqNullSafe(F.col("example.doc_id")) & (texts["text_hash"] == F.col("example.text_hash"))
-    texts = texts.join(bounded_broadcast(chosen), same).select("copy", "text")
-    sets = written(map_texts(texts, _shingle_sets, "copy long, units binary").dropDuplicates(["copy"]), "shingle_sets")
+    sets = _sets_of(docs, nodes, close.select(F.explode(F.array("a", "b")).alias("copy")).distinct())
     for side in ("a", "b"):
         close = close.join(sets.select(F.col("copy").alias(side), F.col("units").alias(f"units_{side}")), side)
     exact = close.filter(_similarity("units_a", "units_b") >= SIMILARITY).select("a", "b")
     return written(rated.filter(F.col("agreement") >= SURE).select("a", "b").unionByName(exact), "similar_pairs")
 
 
+def common_units(x: list[np.ndarray], y: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """How many units each set of ``x`` shares with each of ``y``, by products of ``columns`` units at a time."""
+    shared = np.intersect1d(np.concatenate(x), np.concatenate(y))
+    both = np.zeros((len(x), len(y)), np.float32)
+    places = []
+    for sets in (x, y):
+        units, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        inside = np.isin(units, shared)
+        column, row = np.searchsorted(shared, units[inside]), row[inside]
+        order = np.argsort(column)
+        places.append((row[order], column[order]))
+    for begin in range(0, len(shared), columns):
+        held = []
+        for sets, (row, column) in zip((x, y), places):
+            low, high = np.searchsorted(column, [begin, begin + columns])
+            held.append(np.zeros((len(sets), columns), np.float32))
+            held[-1][row[low:high], column[low:high] - begin] = 1
+        both += held[0] @ held[1].T
+    return both
+
+
+def _links_of_block(block: pa.Table) -> pa.Table:
+    """Classes (a, b) of which a node on one side of the block is similar to one on the other side."""
+    other, root = block.column("other").to_numpy(), block.column("root").to_numpy()
+    units = [np.frombuffer(u, "<u4") for u in block.column("units").to_pylist()]
+    sides = np.flatnonzero(other), np.flatnonzero(~other)
+    links = np.zeros((0, 2), np.int64)
+    if len(sides[0]) and len(sides[1]):
+        x, y = ([units[i] for i in side] for side in sides)
+        both = common_units(x, y).astype(np.float64)
+        total = np.add.outer([len(u) for u in x], [len(u) for u in y]) - both
+        i, j = np.nonzero((both / np.maximum(total, 1) >= SIMILARITY) & (root[sides[0]][:, None] != root[sides[1]]))
+        links = np.unique(np.stack([root[sides[0]][i], root[sides[1]][j]], axis=1), axis=0)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+
+def _linked_classes(docs: DataFrame, nodes: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes that a similar pair of nodes of one bucket links.
+
+    As in ``_still_apart``, every node outside the main class meets all nodes of its bucket. Both sides are
+    dealt into blocks, and each two blocks are compared at once, so that no row is made for a pair.
+    """
+    sets = _sets_of(docs, nodes, mixed.select("copy").distinct())
+    members = mixed.join(sets.select("copy", F.length("units").alias("bytes")), "copy").withColumn("other", F.expr("root != main"))
+
+    def blocks(chosen):
+        count, size = F.sum(F.when(chosen, 1)), F.sum(F.when(chosen, F.col("bytes")))
+        return F.ceil(F.greatest(count / BLOCK_NODES, size / BLOCK_BYTES))
+
+    counts = members.groupBy("bucket").agg(blocks(F.lit(True)).alias("all_blocks"), blocks(F.col("other")).alias("other_blocks"))
+    members = members.join(counts, "bucket")
+    every = members.select(
+        "bucket", "copy", "root", F.lit(False).alias("other"),
+        F.explode(F.expr("sequence(0, other_blocks - 1)")).alias("i"), F.expr("pmod(copy, all_blocks)").alias("j"),
+    )
+    others = members.filter("other").select(
+        "bucket", "copy", "root", "other",
+        F.expr("pmod(copy, other_blocks)").alias("i"), F.explode(F.expr("sequence(0, all_blocks - 1)")).alias("j"),
+    )
+    dealt = every.unionByName(others).join(sets, "copy")
+    return written(dealt.groupBy("bucket", "i", "j").applyInArrow(_links_of_block, "a long, b long").distinct(), "linked_classes")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, text_hash, class_id and kept.
 
@@ -218,9 +273,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     largest. An empty table gives an empty result.
 
     Texts with equal signatures are one node. In each bucket of a band every node is first compared with
-    one leader, chosen anew for each bucket, which connects most of a large group at one pair a node. Large
-    buckets that still hold several classes are divided by narrower keys, whose leaders are nearer. Nodes that
-    are then still apart from the main class of their bucket are compared with its other nodes.
+    one leader, chosen anew for each bucket, which connects most of a large group at one pair a node. Nodes that
+    are then still apart from the main class of their bucket are compared with all its nodes of other classes.
     """
     rows = docs.select("doc_id", text_hash(docs).alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -243,18 +297,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         return frame.join(found, node, "left").withColumn(name, F.coalesce("found", node)).drop("found")
 
     placed = written(rooted(shared, "copy", "root").select("bucket", "copy", "root", "size"), "placed_buckets")
-    mixed = placed.filter(F.col("size") > LARGE_BUCKET).groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    crowded = placed.join(mixed.filter("low != high"), "bucket", "left_semi").select("copy").distinct()
-    keys = nodes.select("copy", "signature").join(crowded, "copy").mapInArrow(_narrow_keys, "copy long, keys array<long>")
-    narrow = written(_with_leader(keys.select("copy", F.explode("keys").alias("bucket"))), "narrow_buckets")
-    apart = rooted(rooted(narrow, "copy", "root"), "leader", "leader_root").filter("root != leader_root")
-    nearer = _similar(docs, nodes, _led(apart))
-    if not nearer.isEmpty():
-        links = links.unionByName(nearer)
-        roots = components(links)
-    few = placed.filter(F.col("size") <= LARGE_BUCKET).select("bucket", "copy")
-    rest = _still_apart(rooted(few.unionByName(narrow.select("bucket", "copy")), "copy", "root"))
-    more = _similar(docs, nodes, rest)
+    mixed = _mixed(placed)
+    more = _similar(docs, nodes, _still_apart(mixed.filter(F.col("size") <= LARGE_BUCKET)))
+    more = more.unionByName(_linked_classes(docs, nodes, mixed.filter(F.col("size") > LARGE_BUCKET)))
     if not more.isEmpty():
         roots = components(links.unionByName(more))
 

@@ -1,6 +1,7 @@
 import gzip
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from outpace.llm.chat_perspectives import perspectives
 from outpace.llm.decontamination import benchmark_leaks, edit_distance_within
 from outpace.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from outpace.llm.languages import keep_known_languages, languages
-from outpace.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from outpace.llm.near_duplicates import BAND_WIDTH, BANDS, LARGE_BUCKET, dart_signatures, drop_near_duplicates, near_duplicates, weighted_shingles
 from outpace.llm.samples import held_out
 from outpace.llm.toxicity import toxicity
 from outpace.llm.url_rules import judge_urls
@@ -71,6 +72,23 @@ def test_near_duplicates_match_a_brute_force_comparison(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_a_similar_pair_is_linked_in_a_crowd_of_less_similar_texts(spark):
+    words = prose(0, 200).split()
+
+    def changed(seed, n):
+        at = seed % 180
+        return " ".join(words[:at] + prose(seed, n).split() + words[at + n :])
+
+    # the first two have a similarity of 0.806 but unusually few equal coordinates; all others are below 0.7
+    texts = [" ".join(words), changed(10737, 17), *(changed(10**6 + 180 * i + i % 140, 40) for i in range(3000))]
+    signatures = dart_signatures(*weighted_shingles(pa.array(texts)), len(texts))
+    equal = (signatures == signatures[0]).reshape(-1, BANDS, BAND_WIDTH).all(axis=2)
+    crowd = {i for band in equal[1].nonzero()[0] for i in equal[2:, band].nonzero()[0][: 3 * LARGE_BUCKET] + 2}
+    assert equal[1].any() and len(crowd) > LARGE_BUCKET
+    rows = [(int(i), texts[i]) for i in [0, 1, *sorted(crowd)]]
+    assert {r.doc_id: r.class_id for r in near_duplicates(documents(spark, rows)).collect()} == {i: i if i > 1 else 0 for i, _ in rows}
+
+
 def test_edited_benchmark_passages_are_found(spark):
     items = [(i, prose(100 + i, 30)) for i in range(10)]
     rows = [(99, None), (98, ""), (97, prose(5, 2000))]
