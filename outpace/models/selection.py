@@ -5,14 +5,18 @@ from __future__ import annotations
 import itertools
 import random
 
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outpace.models.concurrency import default_parallelism, fit_partitions, run_all
-from outpace.models.estimators import FEATURES, LABEL, assemble, gradient_boosting, random_forest
+from outpace.models.estimators import FEATURES, LABEL, assemble, random_forest
+from outpace.models.joint_trees import TreeFit, boosted_scores
 from outpace.operators.cleaning import split_fraction
+from outpace.operators.evaluation import auc_by_feature
+from outpace.session import work_dir
+from outpace.sources.tables import materialize
 
 DEFAULT_TOP_K = 23
 
@@ -78,8 +82,8 @@ def scaled_vectors(df: DataFrame, features: list[str], stats: list) -> DataFrame
     return assemble(df.select(*[c for c in df.columns if c not in features], *cols), features)
 
 
-def _cross_validate(estimator, grid, data: DataFrame, folds: int, parallelism: int, cost=lambda params: 0) -> list[float]:
-    """Mean validation AUC of each parameter map; all fits of all folds share one pool, the costliest first."""
+def _cross_validate(estimator, grid, data: DataFrame, folds: int, parallelism: int) -> list[float]:
+    """Mean validation AUC of each parameter map; all fits of all folds share one pool."""
     evaluator = exact_auc_evaluator()
 
     def fit_of(params, fold):
@@ -88,7 +92,7 @@ def _cross_validate(estimator, grid, data: DataFrame, folds: int, parallelism: i
             return evaluator.evaluate(model.transform(data.filter(F.col("fold") == fold)))
         return score
 
-    todo = sorted(((i, k) for i in range(len(grid)) for k in range(folds)), key=lambda t: -cost(grid[t[0]]))
+    todo = [(i, k) for i in range(len(grid)) for k in range(folds)]
     scores = dict(zip(todo, run_all([fit_of(grid[i], k) for i, k in todo], parallelism)))
     return [sum(scores[i, k] for k in range(folds)) / folds for i in range(len(grid))]
 
@@ -119,35 +123,30 @@ def sample_boosting_settings(n_iter: int = 20, seed: int = 42) -> list[dict]:
     return random.Random(seed).sample(space, n_iter)
 
 
-def boosting_random_search(search: DataFrame, n_iter: int = 20, folds: int = 5, seed: int = 42, parallelism: int | None = None) -> DataFrame:
-    """Mean validation AUC of ``n_iter`` sampled boosting settings; one is best."""
-    settings = sample_boosting_settings(n_iter, seed)
-    gbt = GBTClassifier(featuresCol=FEATURES, labelCol=LABEL, lossType="logistic", seed=1)
-    grid = []
-    for s in settings:
-        g = gradient_boosting(
-            trees=s["trees"], max_depth=s["max_depth"], learning_rate=s["learning_rate"],
-            subsample=s["subsample"], min_leaf=s["min_leaf"], min_split=s["min_split"],
-        )
-        grid.append({
-            gbt.maxIter: g.getMaxIter(), gbt.stepSize: g.getStepSize(), gbt.maxDepth: g.getMaxDepth(),
-            gbt.minInstancesPerNode: g.getMinInstancesPerNode(), gbt.subsamplingRate: g.getSubsamplingRate(),
-            gbt.maxBins: g.getMaxBins(), gbt.maxMemoryInMB: g.getMaxMemoryInMB(), gbt.cacheNodeIds: True,
-        })
-    n = search.count()
-    data = fit_partitions(search, n).persist()
-    try:
-        levels = lambda params: params[gbt.maxIter] * params[gbt.maxDepth]  # each is a Spark job
-        scores = _cross_validate(gbt, grid, data, folds, parallelism or default_parallelism(search), levels)
-    finally:
-        data.unpersist()
-    best = max(range(len(settings)), key=lambda i: scores[i])
-    rows = [
-        (s["trees"], float(s["learning_rate"]), s["max_depth"], s["min_split"], s["min_leaf"], float(s["subsample"]), float(sc), i == best)
-        for i, (s, sc) in enumerate(zip(settings, scores))
-    ]
+def boosting_random_search(
+    search: DataFrame, features: list[str], n_iter: int = 20, folds: int = 5, seed: int = 42, settings: list[dict] | None = None
+) -> DataFrame:
+    """Mean validation AUC of ``n_iter`` sampled boosting settings, all fitted together; one is best.
+
+    ``search`` has the ``features``, label and fold. ``settings`` replaces the sample.
+    """
+    settings = settings or sample_boosting_settings(n_iter, seed)
+    every, parts = tuple(range(len(features))), frozenset(range(folds))
+    fits = [TreeFit(parts - {k}, frozenset({k}), every, **s) for s in settings for k in range(folds)]
+    rows = search.select(
+        *features, F.col("label").cast("int").alias("label"), F.col("fold").alias("trains"), F.col("fold").alias("scored"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    rows = materialize(rows, work_dir(search.sparkSession, "search_rows"))
+    scores = boosted_scores(rows, features, fits).join(rows.select("row", "label"), "row")
+    names = [str(k) for k in range(len(fits))]
+    found = auc_by_feature(scores.select(F.col("fit").cast("string").alias("feature"), F.col("probability").alias("value"), "label"), names)
+    auc = {int(r["feature"]): r["auc"] for r in found.collect()}
+    means = [sum(auc[i * folds + k] for k in range(folds)) / folds for i in range(len(settings))]
+    best = max(range(len(settings)), key=means.__getitem__)
+    rows = [(*(s[name] for name in BOOSTING_SPACE), mean, i == best) for i, (s, mean) in enumerate(zip(settings, means))]
     schema = "trees int, learning_rate double, max_depth int, min_split int, min_leaf int, subsample double, mean_auc double, best boolean"
-    return search.sparkSession.createDataFrame(rows, schema)
+    return search.sparkSession.createDataFrame([(t, float(r), *more) for t, r, *more in rows], schema)
 
 
 def holdout_auc(model, test: DataFrame, raw_col: str) -> float:

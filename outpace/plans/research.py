@@ -278,15 +278,20 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(m, float(a)) for m, a in zip(MODEL_NAMES, aucs)], "model string, auc double")
 
 
-def search_set(inputs: ModelInputs, folds: int = 5, seed: int = 1) -> DataFrame:
-    """A seeded 80% of the model-ready rows, standardized on itself, with hash folds."""
+def search_rows(inputs: ModelInputs, folds: int = 5, seed: int = 1) -> DataFrame:
+    """A seeded 80% of the model-ready rows, with hash folds."""
     rows = holdout_split(inputs.training, seed=seed).filter(F.col("split") == "train")
-    feats = inputs.features
-    stats = feature_scaling(rows, feats).collect()
-    data = with_folds(scaled_vectors(rows, feats, stats), folds, seed + 7)
-    data = data.select(FEATURES, F.col("label").cast("double").alias("label"), "fold")
-    check_folds(data, folds)
-    return data
+    rows = with_folds(rows, folds, seed + 7)
+    check_folds(rows, folds)
+    return rows
+
+
+def search_set(inputs: ModelInputs, folds: int = 5, seed: int = 1) -> DataFrame:
+    """`search_rows` standardized on themselves, as vectors."""
+    rows = search_rows(inputs, folds, seed)
+    stats = feature_scaling(rows, inputs.features).collect()
+    data = scaled_vectors(rows, inputs.features, stats)
+    return data.select(FEATURES, F.col("label").cast("double").alias("label"), "fold")
 
 
 def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,8 +300,9 @@ def tune_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_boosting_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold random search of 20 boosting settings by mean ROC AUC."""
-    return boosting_random_search(search_set(model_inputs(spark, data_dir)))
+    """Five-fold random search of 20 boosting settings by mean ROC AUC. Trees need no standardized features."""
+    inputs = model_inputs(spark, data_dir)
+    return boosting_random_search(search_rows(inputs), inputs.features)
 
 
 def isotonic_calibration_map(spark: SparkSession, data_dir: str) -> DataFrame:
