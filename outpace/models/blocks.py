@@ -46,6 +46,17 @@ def pack_rows(rows: DataFrame, features: list[str], rows_per_block: int = ROWS_P
 
 
 def unpacked(block) -> dict[str, np.ndarray]:
-    """The arrays of a block by name; ``x`` has a row for each row and a column for each feature."""
+    """The arrays of a block by name, sorted by row; ``x`` has a row for each row and a column for each feature."""
     arrays = {c: np.frombuffer(block[c], np.int64) for c in ROW_NUMBERS if c in block}
-    return arrays | {"x": np.frombuffer(block["x"], np.float64).reshape(len(arrays["row"]), -1)}
+    arrays["x"] = np.frombuffer(block["x"], np.float64).reshape(len(arrays["row"]), -1)
+    order = np.argsort(arrays["row"])
+    return {c: a[order] for c, a in arrays.items()}
+
+
+def uniform(row: np.ndarray, *seed: int) -> np.ndarray:
+    """A number from [0, 1) that depends on the row and the seed alone, not on the block or on other rows."""
+    start = np.random.SeedSequence(seed).generate_state(1, np.uint64)
+    x = row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) / 2.0**53

@@ -21,7 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outpace.models.blocks import ROWS_PER_BLOCK, pack_rows, unpacked
+from outpace.models.blocks import ROWS_PER_BLOCK, pack_rows, uniform, unpacked
 from outpace.models.concurrency import default_parallelism
 from outpace.session import checkpoint_root, work_dir
 from outpace.sources.tables import materialize
@@ -33,6 +33,8 @@ TREES_PER_CHECKPOINT = 20
 FITS_AT_WORK = 256
 # A leaf whose rows are all but certain would otherwise move them without bound.
 MAX_LEAF = 10.0
+# Chances that a bootstrap sample holds a row at most 0, 1, 2, ... times.
+_TIMES_DRAWN = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
 
 SCORES = "row long, fit int, probability double"
 
@@ -64,11 +66,14 @@ class TreeFit:
         draw = np.random.default_rng([self.seed, tree, depth]).random((nodes, len(self.features)))
         return np.asarray(self.features)[np.sort(draw.argsort(axis=1)[:, : self.tried], axis=1)]
 
-    def sample(self, rows: np.ndarray, tree: int, block: int) -> np.ndarray:
-        rng = np.random.default_rng([self.seed, tree, block])
+    def sample(self, row: np.ndarray, tree: int) -> np.ndarray:
+        """Positions of the rows that a tree grows on."""
+        if self.subsample == 1 and not self.bootstrap:
+            return np.arange(len(row))
+        draw = uniform(row, self.seed, tree)
         if self.bootstrap:
-            return np.repeat(rows, rng.poisson(1.0, len(rows)))
-        return rows[rng.random(len(rows)) < self.subsample]
+            return np.repeat(np.arange(len(row)), np.searchsorted(_TIMES_DRAWN, draw, side="right"))
+        return np.flatnonzero(draw < self.subsample)
 
     @property
     def min_open(self) -> int:
@@ -232,7 +237,8 @@ def _advance(fits: list[TreeFit], progress: dict[int, Growing], whole: bool, blo
         if state is None:
             continue
         fit = fits[number]
-        rows = fit.sample(np.flatnonzero(np.isin(block.trains, list(fit.trains_on))), state.finished, block.number)
+        rows = np.flatnonzero(np.isin(block.trains, list(fit.trains_on)))
+        rows = rows[fit.sample(block.row[rows], state.finished)]
         chance = 1 / (1 + np.exp(-block.margin(fit, at, state.pending, rows)))
         gradient, curvature = block.label[rows] - chance, chance * (1 - chance)
         x, tree = block.x[rows], state.tree
