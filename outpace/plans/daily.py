@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from outpace.operators import history
 from outpace.operators.bars import quarantine as quarantine_op
+from outpace.operators.bars import valid_records
 from outpace.operators.indicators import benchmark_frame, daily_core
 from outpace.operators.membership import membership_snapshots as membership_op
 from outpace.operators.membership import point_in_time, universe_as_of as universe_as_of_op
@@ -115,3 +117,24 @@ def load_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-symbol load outcome of the collection job; returns the written report."""
     return ingest.load_daily_bars(spark, data_dir).status
+
+
+def dividend_adjusted_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current bars with prices adjusted for later dividends."""
+    return history.dividend_adjusted(ingest.current_bars_table(spark, data_dir))
+
+
+def session_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of sessions that is missing inside a symbol's history."""
+    return history.session_gaps(ingest.current_bars_table(spark, data_dir))
+
+
+def late_or_revised_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars that the weekly ranking could not have seen as they are now."""
+    return history.late_or_revised(valid_records(ingest.feed(spark, data_dir)))
+
+
+def bar_versions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every version of every bar and when it was in force; written as a table."""
+    versions = history.bar_versions(valid_records(ingest.feed(spark, data_dir)))
+    return materialize(versions, out or work_dir(spark, "bar_versions"))

@@ -180,3 +180,48 @@ bad AS (SELECT symbol, count(DISTINCT update_id) AS rejected FROM rec
 SELECT syms.symbol, CASE WHEN coalesce(cnt.bars, 0) > 0 THEN 'loaded' ELSE 'no_data' END AS status,
        coalesce(cnt.bars, 0) AS bars, cnt.first_date, cnt.last_date, coalesce(bad.rejected, 0) AS rejected
 FROM syms LEFT JOIN cnt USING (symbol) LEFT JOIN bad USING (symbol)"""
+
+DIVIDEND_ADJUSTED_BARS_SQL = f"""WITH {_RECORDS},{_CURRENT},
+f AS (
+  SELECT *, CASE WHEN dividends > 0 AND NOT isnan(dividends) AND dividends < lag(close) OVER w
+                 THEN 1 - dividends / lag(close) OVER w ELSE 1 END AS factor
+  FROM cb WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+a AS (
+  SELECT *, coalesce(product(factor) OVER (PARTITION BY symbol ORDER BY date DESC
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS adjustment
+  FROM f)
+SELECT symbol, date, open * adjustment AS open, high * adjustment AS high, low * adjustment AS low,
+       close * adjustment AS close, volume, adjustment FROM a"""
+
+# Counts the missing sessions themselves instead of subtracting their numbers.
+SESSION_GAPS_SQL = f"""WITH {_RECORDS},{_CURRENT},
+days AS (SELECT DISTINCT date FROM cb),
+p AS (SELECT symbol, date, lag(date) OVER (PARTITION BY symbol ORDER BY date) AS previous_date FROM cb)
+SELECT p.symbol, p.date, p.previous_date, count(*) AS missing_sessions,
+       count(*) FILTER (isodow(days.date) = 5) AS missing_fridays
+FROM p JOIN days ON days.date > p.previous_date AND days.date < p.date
+GROUP BY ALL"""
+
+LATE_OR_REVISED_BARS_SQL = f"""WITH {_RECORDS},{_CURRENT},
+all_valid AS (SELECT rec.* FROM rec WHERE {_REASON} IS NULL),
+known AS (
+  SELECT * FROM all_valid
+  WHERE received_at < session_date + CAST(8 - isodow(session_date) AS INTEGER)
+  QUALIFY row_number() OVER (PARTITION BY symbol, session_date ORDER BY received_at DESC, update_id DESC) = 1)
+SELECT cb.symbol, cb.date, CASE WHEN k.symbol IS NULL THEN 'late' ELSE 'revised' END AS status,
+       k.close AS known_close, cb.close, k.volume AS known_volume, cb.volume
+FROM cb LEFT JOIN known k ON k.symbol = cb.symbol AND k.session_date = cb.date
+WHERE k.symbol IS NULL OR (k.open, k.high, k.low, k.close, k.volume, k.dividends, k.stock_splits)
+  IS DISTINCT FROM (cb.open, cb.high, cb.low, cb.close, cb.volume, cb.dividends, cb.stock_splits)"""
+
+BAR_VERSIONS_SQL = f"""WITH {_RECORDS},
+moments AS (
+  SELECT *, (open, high, low, close, volume, dividends, stock_splits) AS bar FROM rec WHERE {_REASON} IS NULL
+  QUALIFY row_number() OVER (PARTITION BY symbol, session_date, received_at ORDER BY update_id DESC) = 1),
+numbered AS (
+  SELECT *, row_number() OVER w AS nth, lag(bar) OVER w AS before FROM moments
+  WINDOW w AS (PARTITION BY symbol, session_date ORDER BY received_at)),
+changes AS (SELECT * FROM numbered WHERE nth = 1 OR bar IS DISTINCT FROM before)
+SELECT symbol, session_date AS date, row_number() OVER w AS version, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to, open, high, low, close, volume, dividends, stock_splits
+FROM changes WINDOW w AS (PARTITION BY symbol, session_date ORDER BY received_at)"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpace.functions import last_friday
@@ -46,6 +46,8 @@ from outpace.models.selection import (
 )
 from outpace.operators.cleaning import drop_incomplete, drop_infinite, feature_scaling, holdout_split
 from outpace.operators.evaluation import best_per_date
+from outpace.operators.outcomes import decile_outcomes, luck_test, rank_agreement
+from outpace.operators.ranking import numbered
 from outpace.plans.weekly import DEFAULT_AS_OF, DEFAULT_CUTOFF, WeeklyTables, build_weekly_tables, training_of
 from outpace.session import committed
 from outpace.schema import CANDIDATE_FEATURES, WEEKLY_PANEL_COLUMNS
@@ -181,6 +183,21 @@ def soft_vote_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_C
     return model.transform(_from(inputs.training, cutoff)).select(*VOTE_COLUMNS)
 
 
+def ensemble_member_agreement(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Per scored date, how alike each two members of the ensemble order the symbols."""
+    pairs = {
+        "logistic_svm": ("p_logistic", "p_svm"),
+        "logistic_boosting": ("p_logistic", "p_boosting"),
+        "svm_boosting": ("p_svm", "p_boosting"),
+    }
+    return rank_agreement(soft_vote_scores(spark, data_dir, cutoff), pairs)
+
+
+def ranking_decile_outcomes(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """What became of each tenth of the weekly rankings."""
+    return decile_outcomes(soft_vote_scores(spark, data_dir, cutoff), model_inputs(spark, data_dir).tables.screened)
+
+
 def backtest_weekly_picks(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, out: str | None = None) -> DataFrame:
     """Untuned ensemble fitted before ``cutoff``; each later Friday's best-scored rows.
 
@@ -198,6 +215,13 @@ def backtest_weekly_picks(spark: SparkSession, data_dir: str, cutoff: str = DEFA
     return spark.read.parquet(f"{out}/picks")
 
 
+def backtest_luck_test(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Whether the backtest's wins could be luck: picks, wins, wins expected by chance and the p-value."""
+    known = model_inputs(spark, data_dir).training.filter("label_known").select("symbol", "date", "label")
+    picks = backtest_weekly_picks(spark, data_dir, cutoff).select("symbol", "date")
+    return luck_test(picks.join(known, ["symbol", "date"]), known)
+
+
 def weekly_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Rank the screened symbols of the latest Friday on or before ``as_of`` by ensemble probability.
 
@@ -216,11 +240,10 @@ def weekly_ranking(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_O
         ).select(*cols)
     model = fit_ensemble(inputs, cutoff)
     scored = model.transform(panel).drop("p_logistic", "p_svm", "p_boosting")
-    ranked = scored.withColumn("as_of", F.lit(as_of).cast("date")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("as_of").orderBy(F.desc("predicted"), "symbol", "date")).cast("int")
-    )
+    ranked = numbered(scored, [F.desc("predicted"), F.col("symbol"), F.col("date")])
+    ranked = ranked.withColumns({"rank": F.col("rank").cast("int"), "as_of": F.lit(as_of).cast("date")})
     root = out or f"{inputs.root}/rankings"
-    write_dated(ranked.select(*cols).repartition(1).sortWithinPartitions("as_of", "rank"), root, "as_of")
+    write_dated(ranked.select(*cols), root, "as_of")
     return spark.read.parquet(root).filter(F.col("as_of") == F.lit(as_of).cast("date")).select(*cols)
 
 

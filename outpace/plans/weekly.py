@@ -8,12 +8,16 @@ and the screened one. The screen and every later job read those files.
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpace.functions import last_friday
+from outpace.models.estimators import assemble
 from outpace.operators.cleaning import feature_scaling, holdout_split as holdout_op
 from outpace.operators.cleaning import training_rows as training_op
 from outpace.operators.evaluation import best_per_date, feature_auc as feature_auc_op
@@ -21,10 +25,11 @@ from outpace.operators.evaluation import feature_auc_approx as feature_auc_appro
 from outpace.operators.evaluation import hit_rate
 from outpace.operators.labels import weekly_panel
 from outpace.operators.membership import point_in_time
+from outpace.operators.outcomes import beat_count_outcomes
 from outpace.operators.screening import DEFAULT_THRESHOLD, laggard_symbols as laggards_op
 from outpace.operators.screening import screen_rows, screen_symbols
 from outpace.plans import ingest
-from outpace.schema import CANDIDATE_FEATURES, WEEKLY_PANEL_COLUMNS, weekly_panel_schema
+from outpace.schema import BENCHMARK_SYMBOL, CANDIDATE_FEATURES, WEEKLY_PANEL_COLUMNS, weekly_panel_schema
 from outpace.session import committed, reuse_or_build, work_dir
 from outpace.sources.csv_text import read_csv, write_csv
 from outpace.sources.feeds import BAR_FEED, INDEX_FEED, INDEX_LISTS, read_index_lists, table_path
@@ -160,7 +165,7 @@ def feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bucketed ROC AUC of each candidate feature, within 0.01 of the exact value."""
+    """ROC AUC of each candidate feature from quantile sketches, within 0.01 of the exact value."""
     rows = training_table(spark, data_dir).filter(F.col("label_known"))
     return feature_auc_approx_op(rows, CANDIDATE_FEATURES)
 
@@ -199,3 +204,31 @@ def weekly_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("candidates"), F.sum("label").cast("bigint").alias("winners"))
         .withColumn("base_rate", F.col("winners") / F.col("candidates"))
     )
+
+
+def outcomes_by_beat_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often members went on to beat the benchmark at each five-day beat count."""
+    panel = point_in_time_weekly_panel(spark, data_dir)
+    return beat_count_outcomes(panel.filter(F.col("symbol") != BENCHMARK_SYMBOL))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation of every candidate feature by calendar quarter."""
+    rows = training_table(spark, data_dir).withColumn("quarter", F.trunc("date", "quarter"))
+    values = [F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("stddev"), F.lit(f).alias("feature")) for f in CANDIDATE_FEATURES]
+    by_quarter = rows.groupBy("quarter").agg(F.count(F.lit(1)).alias("rows"), F.array(*values).alias("values"))
+    return by_quarter.select("quarter", "rows", F.inline("values")).select("quarter", "feature", "rows", "mean", "stddev")
+
+
+def feature_rank_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank correlation of every pair of candidate features; null where one of them has a single value."""
+    names = sorted(CANDIDATE_FEATURES)
+    rows = assemble(training_table(spark, data_dir), names, "values").select("values")
+    found = None
+    if rows.limit(2).count() == 2:
+        found = Correlation.corr(rows, "values", "spearman").first()[0].toArray()
+    pairs = []
+    for i, j in itertools.combinations(range(len(names)), 2):
+        known = found is not None and not math.isnan(found[i, j])
+        pairs.append((names[i], names[j], min(max(float(found[i, j]), -1.0), 1.0) if known else None))
+    return spark.createDataFrame(pairs, "feature_a string, feature_b string, correlation double")

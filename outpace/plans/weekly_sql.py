@@ -37,6 +37,7 @@ screened AS (SELECT * FROM wk WHERE symbol NOT IN (SELECT symbol FROM lag_syms))
 _COLS = ", ".join(WEEKLY_PANEL_COLUMNS)
 _FEATS = ", ".join(CANDIDATE_FEATURES)
 _HEAD_LOADED = f"WITH RECURSIVE {_RECORDS},{_CURRENT},{_MEMBERS},{_LOADED},{_FROM_LOADED},{_INDICATORS},{_WEEKLY}"
+_HEAD_PIT = f"WITH RECURSIVE {_RECORDS},{_CURRENT},{_MEMBERS},{_FROM_PIT},{_INDICATORS},{_WEEKLY}"
 
 _TRAINING = """,
 tr AS (
@@ -62,7 +63,7 @@ WHERE date = (SELECT max(date) FROM wk) AND beat_count_5 <= 3"""
 WEEKLY_LABELS_SQL = f"""WITH RECURSIVE {_RECORDS},{_CURRENT},{_FROM_CURRENT},{_INDICATORS},{_WEEKLY}
 SELECT symbol, date, next_open, forward_return, benchmark_forward_return, label, label_known FROM wk"""
 
-POINT_IN_TIME_WEEKLY_PANEL_SQL = f"""WITH RECURSIVE {_RECORDS},{_CURRENT},{_MEMBERS},{_FROM_PIT},{_INDICATORS},{_WEEKLY}
+POINT_IN_TIME_WEEKLY_PANEL_SQL = f"""{_HEAD_PIT}
 SELECT {_COLS} FROM wk"""
 
 _HEAD_TRAINING = _HEAD_LOADED + _TRAINING
@@ -111,3 +112,18 @@ WHERE date = DATE '2023-12-30' - CAST((isodow(DATE '2023-12-30') + 2) % 7 AS INT
 WEEKLY_BASE_RATE_SQL = f"""{_HEAD_LOADED}
 SELECT date, count(*)::BIGINT AS candidates, sum(label)::BIGINT AS winners, sum(label) / count(*) AS base_rate
 FROM screened WHERE label_known GROUP BY date"""
+
+OUTCOMES_BY_BEAT_COUNT_SQL = f"""{_HEAD_PIT},
+o AS (SELECT * FROM wk WHERE symbol <> '^BRX' AND label_known AND beat_count_5 IS NOT NULL)
+SELECT c.beat_count_5, count(*) FILTER (o.beat_count_5 = c.beat_count_5) AS rows,
+       count(*) FILTER (o.beat_count_5 = c.beat_count_5 AND o.label = 1) AS wins,
+       avg(o.label) FILTER (o.beat_count_5 = c.beat_count_5) AS win_rate,
+       avg(o.forward_return - o.benchmark_forward_return) FILTER (o.beat_count_5 = c.beat_count_5) AS mean_excess,
+       count(*) AS kept_rows, avg(o.label) AS kept_win_rate
+FROM (SELECT DISTINCT beat_count_5 FROM o) c JOIN o ON o.beat_count_5 >= c.beat_count_5 GROUP BY c.beat_count_5"""
+
+FEATURE_DRIFT_SQL = f"""{_HEAD_LOADED}{_TRAINING}
+""" + " UNION ALL ".join(
+    f"SELECT CAST(date_trunc('quarter', date) AS DATE) AS quarter, '{f}' AS feature, count(*) AS rows, avg({f}) AS mean, stddev_pop({f}) AS stddev FROM tr GROUP BY 1"
+    for f in CANDIDATE_FEATURES
+)

@@ -18,6 +18,10 @@ DAILY = [
     ("point_in_time_bars", ["symbol", "date"]),
     ("load_daily_bars", ["symbol", "date"]),
     ("ingest_status_report", ["symbol"]),
+    ("dividend_adjusted_bars", ["symbol", "date"]),
+    ("session_gaps", ["symbol", "date"]),
+    ("late_or_revised_bars", ["symbol", "date"]),
+    ("bar_versions", ["symbol", "date", "version"]),
 ]
 WEEKLY = [
     ("build_weekly_panel", ["symbol", "date"]),
@@ -33,6 +37,8 @@ WEEKLY = [
     ("weekly_hit_rate", []),
     ("weekly_candidates", ["symbol", "date"]),
     ("weekly_base_rate", ["date"]),
+    ("feature_drift", ["quarter", "feature"]),
+    ("outcomes_by_beat_count", ["beat_count_5"]),
 ]
 
 
