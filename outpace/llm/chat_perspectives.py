@@ -37,21 +37,26 @@ def perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
 
     ``turns`` holds conv_id, turn, role and text. ``mask`` lists the stretches of ``dialogue`` in order, as
     their length in characters and whether they are trained on. Part n holds the turns from
-    n * ``part_turns`` on, so a very long dialogue is never gathered whole. Turns are ordered by number,
-    then role and text; repeated rows are repeated. A null role is the speaker ``unknown``, other roles keep
-    letters, digits, ``-`` and ``_``; a null text is empty; a null turn comes first; a null conv_id is one
-    conversation. Marks of the format inside a text are broken up. A conversation of system messages alone
-    has no speaker and gives no row.
+    n * ``part_turns`` on, so a very long dialogue is never gathered whole; later parts repeat the
+    conversation's first system message. A larger ``part_turns`` renders longer dialogues in one piece.
+    Turns are ordered by number, then role and text; repeated rows are repeated. A null role is the speaker
+    ``unknown``, other roles keep letters, digits, ``-`` and ``_``; a null text is empty; a null turn comes
+    first; a null conv_id is one conversation. Marks of the format inside a text are broken up. A
+    conversation of system messages alone has no speaker and gives no row.
     """
     role = F.regexp_replace(F.coalesce("role", F.lit(NAMELESS)), r"[^\p{L}\p{N}_-]", "_")
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
-    rows = turns.select(
-        "conv_id", F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0)).alias("part"),
-        F.struct("turn", role.alias("role"), text.alias("text")).alias("message"),
+    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(0))
+    rows = turns.select("conv_id", part.alias("part"), F.struct("turn", role.alias("role"), text.alias("text")).alias("message"))
+    system = F.col("message.role") == SYSTEM
+    about = rows.groupBy(F.col("conv_id").alias("of")).agg(
+        F.collect_set(F.when(~system, F.col("message.role"))).alias("speakers"),
+        F.min(F.when(system, F.struct("part", "message"))).alias("opening"),
     )
-    speakers = rows.filter(F.col("message.role") != SYSTEM).select(F.col("conv_id").alias("of"), F.col("message.role").alias("speaker"))
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("message")).alias("messages"))
-    told = parts.join(speakers.distinct(), F.col("conv_id").eqNullSafe(F.col("of")))
+    told = parts.join(about, F.col("conv_id").eqNullSafe(F.col("of"))).withColumn("speaker", F.explode("speakers"))
+    later = F.coalesce(F.col("opening.part") < F.col("part"), F.lit(False))
+    told = told.withColumn("messages", F.when(later, F.concat(F.array("opening.message"), "messages")).otherwise(F.col("messages")))
     spans = F.flatten(F.transform("messages", lambda m: _spans(m, F.col("speaker"))))
     told = told.select("conv_id", "speaker", "part", spans.alias("spans"))
     return told.select(

@@ -1,43 +1,96 @@
 """Benchmark passages in documents, found by edit distance.
 
-An item that may have k edits is cut into k + 1 pieces. An edit changes one piece
-at most, so every passage within the limit holds some piece word for word,
-wherever its edits are. All places of pieces are looked up in the documents; an
-exact edit distance of the words around each place then decides.
+A random walk reads a passage word by word and repeats about every second word; two
+walks with the same random choices fall back into step soon after an edit, so that a
+small edit distance becomes a small Hamming distance. Keys made of a few sampled
+places of such walks are compared between the benchmark's items and windows of their
+size in every document. Repeating this with new walks finds nearly all passages; an
+exact edit distance then decides.
 """
 
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from outpace.llm.tables import map_texts, text_hash, without, written
-from outpace.llm.words import blocks_of, words_of
+from outpace.llm.words import blocks_of, mix, words_of
 
 # Edits allowed for each word of an item.
 EDIT_SHARE = 0.2
-# Shorter items say too little to tell a leak from common speech; they are not searched.
-LEAST_WORDS = 8
+# Shorter items are found only word for word.
+LEAST_EDITED_WORDS = 8
+# Walks for each item, and places sampled from each. A walk takes about two steps a word; it ends a little
+# early, so as to stay within the item.
+WALKS, SAMPLED = 48, 3
+STEPS_PER_WORD = 1.75
 # Items searched for in one pass over the documents; more items take more passes.
 ITEMS_PER_PASS = 5000
 
 _TABLE_BITS = 20
-_STEP = 0x9E3779B97F4A7C15
 
 
-def _sequence_keys(words: np.ndarray, longest: int):
-    """For each n up to ``longest``, the keys of the n words from each place on."""
-    keys = np.zeros(len(words), np.uint64)
-    for n in range(1, min(longest, len(words)) + 1):
-        keys = keys[: len(words) - n + 1] + words[n - 1 :] * np.uint64(pow(_STEP, n, 2**64))
-        yield n, keys
+@dataclass
+class Walk:
+    """The random choices of one walk over items of a size, and what it reads in each of them.
 
+    ``met`` tells for each sampled place which keys any item has so far, by slot.
+    """
+
+    number: int
+    sampled: list[int]
+    choices: np.ndarray
+    met: list[np.ndarray] = field(default_factory=list)
+    keys: np.ndarray | None = None
+    items: np.ndarray | None = None
+
+    @classmethod
+    def draw(cls, number: int, width: int) -> Walk:
+        rng = np.random.default_rng([width, number])
+        # An item that may not be edited needs no more than a walk that is sure to stay within it.
+        steps = int(STEPS_PER_WORD * width) if width >= LEAST_EDITED_WORDS else width
+        choices = rng.integers(1, 2**63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        return cls(number, np.sort(rng.choice(steps, min(SAMPLED, steps), replace=False)).tolist(), choices)
+
+    def read(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Positions among ``starts`` whose walk reads what it reads in some item, and their keys.
+
+        ``words`` ends with a zero, which is read beyond a text's end. Windows leave the walk as soon as no
+        item has what they read. ``learn`` follows the items themselves, all to the end.
+        """
+        left, at, key = np.arange(len(starts)), starts.copy(), np.full(len(starts), self.number, np.uint64)
+        for step in range(self.sampled[-1] + 1):
+            word = words[np.where(at < ends, at, len(words) - 1)]
+            if step in self.sampled:
+                key = mix(key * np.uint64(31) + word)
+                slots = self._slots(key, len(starts)) if learn else None
+                if learn:
+                    self.met.append(slots)
+                else:
+                    met = self.met[self.sampled.index(step)]
+                    going = np.flatnonzero(met[(key & np.uint64(len(met) - 1)).view(np.int64)])
+                    left, at, key, ends, word = left[going], at[going], key[going], ends[going], word[going]
+            at = at + (word * self.choices[step] >> np.uint64(63)).view(np.int64)
+        return left, key
+
+    @staticmethod
+    def _slots(keys: np.ndarray, items: int) -> np.ndarray:
+        used = np.zeros(1 << max(12, (16 * items).bit_length()), bool)
+        used[(keys & np.uint64(len(used) - 1)).view(np.int64)] = True
+        return used
 
-def _slot(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
+@dataclass
+class SizeClass:
+    """Items of about the same length; ``needed`` is how many words of a window must be known from them."""
+
+    width: int
+    needed: int
+    walks: list[Walk]
 
 
 def edit_distance_within(item: dict, length: int, text: list[int]) -> int:
@@ -61,30 +114,36 @@ def edit_distance_within(item: dict, length: int, text: list[int]) -> int:
 
 
 class BenchmarkIndex:
-    """Items and the keys of their pieces, by the pieces' number of words."""
+    """Items by size class, their vocabulary, and what walks read in them."""
 
     def __init__(self, items: list[tuple]):
         words = words_of(pa.array([text for _, text in items], pa.string()))
         counts = np.diff(words.bounds)
         self.ids = [item for item, _ in items]
         self.lengths = counts
-        self.limits = (EDIT_SHARE * counts).astype(np.int64)
+        self.limits = np.where(counts < LEAST_EDITED_WORDS, 0, EDIT_SHARE * counts).astype(np.int64)
         self.places = [self._places(words.hashes[a:b].tolist()) for a, b in zip(words.bounds, words.bounds[1:])]
-        pieces: dict[int, list[tuple[int, int]]] = {}
-        for item in np.flatnonzero(counts >= LEAST_WORDS).tolist():
-            parts = int(self.limits[item]) + 1
-            cuts = [int(counts[item]) * i // parts for i in range(parts + 1)]
-            for begin, end in zip(cuts, cuts[1:]):
-                pieces.setdefault(end - begin, []).append((item, begin))
-        # for each number of words: sorted keys, the item and offset of each, and the slots in use
-        self.pieces: dict[int, tuple[np.ndarray, ...]] = {}
-        for n, keys in _sequence_keys(words.hashes, max(pieces, default=0)):
-            if n in pieces:
-                item, offset = np.array(pieces[n]).T
-                own = keys[words.bounds[item] + offset]
-                order, used = np.argsort(own), np.zeros(1 << _TABLE_BITS, bool)
-                used[_slot(own)] = True
-                self.pieces[n] = own[order], item[order], offset[order], used
+        ended = np.append(words.hashes, np.uint64(0))
+        self.classes: list[SizeClass] = []
+        self.slots: list[np.ndarray] = []
+        width = 1
+        while width <= counts.max(initial=0):
+            # Items that may not be edited are read whole, so a class of them has one length.
+            end = width + 1 if width < LEAST_EDITED_WORDS else max(width + 1, int(width * 1.25))
+            own = np.flatnonzero((counts >= width) & (counts < end))
+            if len(own):
+                size = SizeClass(width, width - int(self.limits[own].max()), [])
+                for number in range(WALKS if width >= LEAST_EDITED_WORDS else 1):
+                    walk = Walk.draw(number, width)
+                    _, keys = walk.read(ended, words.bounds[own], words.bounds[own + 1], learn=True)
+                    order = np.argsort(keys)
+                    walk.keys, walk.items = keys[order], own[order]
+                    size.walks.append(walk)
+                self.classes.append(size)
+                used = np.zeros(1 << _TABLE_BITS, bool)
+                used[self._slot(words.hashes[np.isin(words.text_of, own)])] = True
+                self.slots.append(used)
+            width = end
 
     @staticmethod
     def _places(words: list[int]) -> dict:
@@ -93,24 +152,31 @@ class BenchmarkIndex:
             places[word] = places.get(word, 0) | 1 << i
         return places
 
+    @staticmethod
+    def _slot(words: np.ndarray) -> np.ndarray:
+        return (words >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+
     def _candidates(self, words) -> np.ndarray:
-        """Distinct (text, item, stretch) where a piece occurs.
+        """Distinct (text, item, stretch) of windows that share a key with an item.
 
-        The item would begin at a word of that stretch, which is one word longer than the item's edit limit.
+        A window starts at any word and may run past the text's end, as missing words are edits too. Within
+        the edit limit all but so many of the item's words are there, so windows with fewer words known from
+        the size class are left out first. The stretch that holds the start is one word longer than the
+        item's edit limit.
         """
-        text, found = words.text_of, [np.zeros((0, 3), np.int64)]
-        for n, keys in _sequence_keys(words.hashes, max(self.pieces, default=0)):
-            if n not in self.pieces:
-                continue
-            own, item, offset, used = self.pieces[n]
-            starts = np.flatnonzero(used[_slot(keys)])
-            starts = starts[text[starts] == text[starts + n - 1]]
-            low, high = (np.searchsorted(own, keys[starts], side=side) for side in ("left", "right"))
-            times = high - low
-            starts = np.repeat(starts, times)
-            piece = np.arange(len(starts)) + np.repeat(low - (np.cumsum(times) - times), times)
-            stretch = (starts - offset[piece]) // (self.limits[item[piece]] + 1)
-            found.append(np.unique(np.stack([text[starts], item[piece], stretch], axis=1), axis=0))
+        text, slots, ended = words.text_of, self._slot(words.hashes), np.append(words.hashes, np.uint64(0))
+        ends, found = words.bounds[text + 1], [np.zeros((0, 3), np.int64)]
+        every = np.arange(len(text))
+        for size, used in zip(self.classes, self.slots):
+            known = np.concatenate([[0], np.cumsum(used[slots], dtype=np.int64)])
+            starts = np.flatnonzero(known[np.minimum(every + size.width, ends)] - known[:-1] >= size.needed)
+            for walk in size.walks if len(starts) else ():
+                left, keys = walk.read(ended, starts, ends[starts])
+                low, high = (np.searchsorted(walk.keys, keys, side=side) for side in ("left", "right"))
+                times = high - low
+                start = np.repeat(starts[left], times)
+                item = walk.items[np.arange(len(start)) + np.repeat(low - (np.cumsum(times) - times), times)]
+                found.append(np.unique(np.stack([text[start], item, start // (self.limits[item] + 1)], axis=1), axis=0))
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int]]:
@@ -120,8 +186,9 @@ class BenchmarkIndex:
         bounds, limits, lengths = words.bounds.tolist(), self.limits.tolist(), self.lengths.tolist()
         for text, item, stretch in self._candidates(words).tolist():
             limit, length, places = limits[item], lengths[item], self.places[item]
+            # the walk may have begun up to as many words before or after the passage as it has edits
             begin = stretch * (limit + 1) - limit
-            around = words.hashes[max(begin, bounds[text]) : min(begin + length + 3 * limit, bounds[text + 1])].tolist()
+            around = words.hashes[max(begin, bounds[text]) : min(begin + length + 4 * limit + 1, bounds[text + 1])].tolist()
             # each edit takes away one of the item's words at most
             if len(places.keys() - set(around)) > limit:
                 continue
@@ -135,9 +202,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it: doc_id, text_hash, item_id, edits, item_words.
 
     ``benchmark`` holds item_id and text. An item is found where some passage of the document can be made
-    from it by word edits to at most a fifth of its words; case and punctuation don't count. Null or short
-    items (under eight words) are not searched, null and empty documents hold none. Repeated rows of
-    ``docs`` each give their rows. Documents stay where they are: only the index of a block of items is
+    from it by word edits to at most a fifth of its words; items under eight words are found only word for
+    word. Case and punctuation don't count. Items without words are found nowhere, null and empty documents
+    hold none. Documents of any length are searched whole. Repeated rows of ``docs`` each give their rows. Documents stay where they are: only the index of a block of items is
     sent to them, and a larger benchmark takes several passes.
     """
     spark = docs.sparkSession

@@ -156,12 +156,13 @@ def _runs(labels: np.ndarray, bounds: np.ndarray, names: list[str]) -> pa.Array:
 
 
 def languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Per row of ``docs``: doc_id, text_hash, held_out, lang_pred, score and runs.
+    """Per row of ``docs``: doc_id, text_hash, held_out, lang_pred, score, certainty and runs.
 
     The model is fitted on up to ``sample_rows`` documents of each value of ``lang``, chosen by a hash
-    among those not held out. ``score`` is the mean probability of ``lang_pred`` over the words, ``runs``
-    lists the stretches of words in one language. A text that is null or has no letter is ``und`` with
-    score 0 and no runs; so is every text when no document names its language.
+    among those not held out. ``score`` is the mean probability of ``lang_pred`` over the words, ``certainty``
+    that of each word's own language, which stays high where languages alternate. ``runs`` lists the
+    stretches of words in one language. A text that is null or has no letter is ``und`` with score 0 and no
+    runs; so is every text when no document names its language.
     """
     learnable = docs.filter(~held_out() & F.col("lang").isNotNull())
     names = [r["lang"] for r in learnable.select("lang").distinct().collect()]
@@ -186,26 +187,27 @@ def languages(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
                     shares /= np.maximum(count, 1)[:, None]
                     best = shares.argmax(axis=1)
                     found, score = np.array(names, object)[best], shares[np.arange(n), best]
+                    sure = np.bincount(words.text_of, chances.max(axis=1), minlength=n) / np.maximum(count, 1)
                     runs = _runs(chances.argmax(axis=1), words.bounds, names)
                 else:
-                    found, score = np.full(n, UNDETERMINED, object), np.zeros(n)
+                    found, score, sure = np.full(n, UNDETERMINED, object), np.zeros(n), np.zeros(n)
                     runs = pa.array([[]] * n, pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())])))
                 found[count == 0] = UNDETERMINED
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], pa.array(found, pa.string()), pa.array(np.clip(score, 0, 1)), runs],
-                    names=["doc_id", "text_hash", "held_out", "lang_pred", "score", "runs"],
+                    [*part.columns[:3], pa.array(found, pa.string()), pa.array(np.clip(score, 0, 1)), pa.array(np.clip(sure, 0, 1)), runs],
+                    names=["doc_id", "text_hash", "held_out", "lang_pred", "score", "certainty", "runs"],
                 )
 
     return map_texts(
         rows,
         label,
-        f"doc_id {kind}, text_hash long, held_out boolean, lang_pred string, score double, runs array<struct<lang: string, words: int>>",
+        f"doc_id {kind}, text_hash long, held_out boolean, lang_pred string, score double, certainty double, runs array<struct<lang: string, words: int>>",
     )
 
 
-def keep_known_languages(docs: DataFrame, least: float = 0.35) -> DataFrame:
-    """The rows of ``docs``, unchanged, less those without letters or in no language for ``least`` of their words."""
-    found = languages(docs).filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < least))
+def keep_known_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, less those without letters or whose words are told with less certainty than ``least``."""
+    found = languages(docs).filter((F.col("lang_pred") == UNDETERMINED) | (F.col("certainty") < least))
     return without(docs, written(found.select("doc_id", "text_hash").distinct(), "languages_rejected"))
 
 

@@ -120,7 +120,7 @@ def pack(docs: DataFrame, window: int = WINDOW, tokenizer_path: str | None = Non
                     ids, documents, held = [], [], 0
         if documents:
             yield from close(pa.concat_arrays(ids), documents, sequence)
-        pa.default_memory_pool().release_unused()
+        encoder.forget()
 
     return map_texts(
         rows,

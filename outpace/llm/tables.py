@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,14 @@ from outpace.session import work_dir
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: worker processes live on after a task and share an executor's memory."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
+
 def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
     """``rows.mapInArrow`` with batches of about 4 MB, since texts are long and both sides hold a whole batch.
 
@@ -18,7 +29,12 @@ def map_texts(rows: DataFrame, function, schema: str) -> DataFrame:
     conf = rows.sparkSession.conf
     if conf.get(_BATCH_BYTES, None) is None:
         conf.set(_BATCH_BYTES, "4m")
-    return rows.mapInArrow(function, schema)
+
+    def whole_task(batches):
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(whole_task, schema)
 
 
 def written(rows: DataFrame, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outpace.llm.tables import map_texts
-from outpace.llm.tokenizers import REMEMBERED, segments, tokenizer_of, vocabulary
+from outpace.llm.tokenizers import ENTRY_BYTES, REMEMBERED_BYTES, REMEMBERED_PAIRS, segments, tokenizer_of, vocabulary
 
 TOKEN_LIMIT = 1024
 
@@ -44,13 +44,14 @@ class PrefixCounts:
         self.endings.make_automaton()
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes | list[int]] = {"": b"\0"}
+        self.size = 0
 
     def _may_follow(self, left: str, right: str) -> bool:
         """Whether the two tokens stay as they are when encoded together."""
         answer = self.neighbours.get((left, right))
         if answer is None:
             answer = [t.value for t in self.merge(left + right)] == [left, right]
-            if len(self.neighbours) < REMEMBERED:
+            if len(self.neighbours) < REMEMBERED_PAIRS:
                 self.neighbours[left, right] = answer
         return answer
 
@@ -96,8 +97,11 @@ class PrefixCounts:
         if counts is None:
             counts = self._segment(text)
             counts = bytes(counts) if max(counts) < 256 else counts
-            if len(self.known) < REMEMBERED:
+            # a list holds a pointer for each count
+            size = ENTRY_BYTES + len(text) + len(counts) * (1 if isinstance(counts, bytes) else 8)
+            if self.size + size <= REMEMBERED_BYTES:
                 self.known[text] = counts
+                self.size += size
         return counts
 
     def of_text(self, text: str) -> np.ndarray:

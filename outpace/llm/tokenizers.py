@@ -12,8 +12,12 @@ from tokenizers import Tokenizer
 # Byte-level vocabularies: the split before tokenising never joins a space or line end to what precedes it.
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
-# Segments that a task remembers; others are tokenised again wherever they come up.
-REMEMBERED = 400_000
+# Bytes of segments that a worker remembers, and what each takes besides its text and tokens. Others are
+# tokenised again wherever they come up.
+REMEMBERED_BYTES = 96 << 20
+ENTRY_BYTES = 180
+# Pairs of tokens that a worker remembers.
+REMEMBERED_PAIRS = 400_000
 
 _UNEVEN = re.compile(r"\s[ \n]|\0")
 _CUT = re.compile(r"(?<=\S)(?=[ \n])")
@@ -56,7 +60,12 @@ class SegmentIds:
         self.width = np.zeros(max(vocab.values()) + 1, np.int64)  # bytes that a token stands for
         for token, i in vocab.items():
             self.width[i] = len(token)
+        self.forget()
+
+    def forget(self) -> None:
+        """Free the memory of segments; a worker process lives on after its task."""
         self.known: dict[str, bytes] = {"": b""}
+        self.size = 0
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -80,9 +89,12 @@ class SegmentIds:
         new = list({s for parts in cut for s in parts if s not in known})
         self._learn(new)
         out = [b"".join(map(known.__getitem__, parts)) for parts in cut]
-        if len(known) > REMEMBERED:
+        size = sum(ENTRY_BYTES + len(s) + len(known[s]) for s in new)
+        if self.size + size > REMEMBERED_BYTES:
             for s in new:
                 del known[s]
+        else:
+            self.size += size
         return out
 
 

@@ -4,12 +4,14 @@ Every WARC record is hashed where it lies. The hashes of a file's records, in
 the order of their offsets, are combined by offset ranges, these by wider
 ranges, up to one root for each file. Replicas are compared from the roots
 down, and only ranges that differ are opened, so that finding a damaged record
-reads a few rows of each level.
+reads a few rows of each level. A lost or added record moves all that follow it;
+the opened records are therefore aligned by their hashes before they are judged.
 """
 
 from __future__ import annotations
 
 import gzip
+import itertools
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -80,22 +82,68 @@ def _combine(nodes: DataFrame, place: Column) -> DataFrame:
     return grouped.withColumnRenamed("range", "place")
 
 
-def _differing(nodes: DataFrame, *carried: str) -> DataFrame:
-    """Places whose hash is not the same in both replicas, with the carried columns of each side."""
+def _differing(nodes: DataFrame) -> DataFrame:
+    """Ranges whose hash is not the same in both replicas."""
     sides = []
     for replica in ("original", "copy"):
-        own = nodes.filter(F.col("replica") == replica)
-        sides.append(own.select("file", "place", *(F.col(c).alias(f"{replica}_{c}") for c in ("digest", *carried))))
+        sides.append(nodes.filter(F.col("replica") == replica).select("file", "place", F.col("digest").alias(f"{replica}_digest")))
     return sides[0].join(sides[1], ["file", "place"], "full").filter(~F.col("original_digest").eqNullSafe(F.col("copy_digest")))
 
 
+def _between_anchors(opened: DataFrame) -> DataFrame:
+    """The opened records of both replicas that lie between two records found once in each: file, original, copy.
+
+    Such records stand for themselves wherever they have moved, so each stretch between them is judged alone.
+    """
+    same = Window.partitionBy("file", "digest")
+    times = [F.count(F.when(F.col("replica") == replica, 1)).over(same) == 1 for replica in ("original", "copy")]
+    so_far = Window.partitionBy("file", "replica").orderBy("offset", "position", "digest")
+    rows = opened.withColumn("anchor", times[0] & times[1]).withColumn("stretch", F.sum(F.col("anchor").cast("int")).over(so_far))
+    record = F.struct("offset", "position", "digest")
+    sides = [F.sort_array(F.collect_list(F.when(F.col("replica") == replica, record))).alias(replica) for replica in ("original", "copy")]
+    return rows.filter(~F.col("anchor")).groupBy("file", "stretch").agg(*sides).drop("stretch")
+
+
+def stretch_findings(original: list, copy: list) -> list[tuple]:
+    """(offset, finding, original_position, copy_position) for two stretches of records.
+
+    What is equal at the beginning and at the end is left out. The rest is taken in pairs as changed, and
+    what has no partner as missing or extra.
+    """
+    begin, most = 0, min(len(original), len(copy))
+    while begin < most and original[begin]["digest"] == copy[begin]["digest"]:
+        begin += 1
+    end = 0
+    while end < most - begin and original[-1 - end]["digest"] == copy[-1 - end]["digest"]:
+        end += 1
+    found = []
+    for one, other in itertools.zip_longest(original[begin : len(original) - end], copy[begin : len(copy) - end]):
+        if one is None:
+            found.append((other["offset"], "extra", None, other["position"]))
+        elif other is None:
+            found.append((one["offset"], "missing", one["position"], None))
+        elif one["digest"] != other["digest"]:
+            found.append((one["offset"], "changed", one["position"], other["position"]))
+    return found
+
+
+def _judge(batches):
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("file", "original", "copy")))
+        found = [(file, *finding) for file, original, copy in rows for finding in stretch_findings(original, copy)]
+        if found:
+            arrays = [pa.array(values, kind) for values, kind in zip(zip(*found), (batch.column("file").type, pa.int64(), pa.string(), pa.int64(), pa.int64()))]
+            yield pa.RecordBatch.from_arrays(arrays, ["file", "offset", "finding", "original_position", "copy_position"])
+
+
 def audit_replicas(original: DataFrame, copy: DataFrame) -> DataFrame:
     """Damaged records: file, offset, finding and the record's position in either replica.
 
     Both tables hold file, position and record; records of a file follow one another by position. The
-    finding is ``changed``, ``missing`` (from the copy) or ``extra`` (only there). A record whose length
-    changed moves all that follow it, so these are reported too. Null records are empty; repeated ones are
-    records of their own. Equal replicas, and two empty tables, give no rows.
+    finding is ``changed`` (also in length), ``missing`` (from the copy) or ``extra`` (only there). Damages
+    are told apart where a record that occurs once lies between them; of equal records in a row, the last
+    counts as the lost one. Null records are empty; repeated ones are records of their own. Other columns
+    are not read. Equal replicas, and two empty tables, give no rows.
     """
     leaves = written(_leaves(original, "original").unionByName(_leaves(copy, "copy")), "fixity_records")
     end = leaves.agg(F.max(F.col("offset") + F.col("length"))).first()[0] or 0
@@ -109,8 +157,7 @@ def audit_replicas(original: DataFrame, copy: DataFrame) -> DataFrame:
     for level in reversed(levels):
         below = level.withColumn("above", F.floor(F.col("place") / FAN_OUT)).join(written(suspect, "fixity_suspects"), ["file", "above"], "left_semi")
         suspect = _differing(below).select("file", F.col("place").alias("above"))
-    opened = by_offset.withColumn("above", F.floor(F.col("place") / RANGE_BYTES)).join(written(suspect, "fixity_suspects"), ["file", "above"], "left_semi")
-    finding = F.when(F.col("copy_digest").isNull(), "missing").when(F.col("original_digest").isNull(), "extra").otherwise("changed")
-    return _differing(opened, "position").select(
-        "file", F.col("place").alias("offset"), finding.alias("finding"), "original_position", "copy_position"
-    )
+    opened = leaves.withColumn("above", F.floor(F.col("offset") / RANGE_BYTES)).join(written(suspect, "fixity_suspects"), ["file", "above"], "left_semi")
+    kind = leaves.schema["file"].dataType.simpleString()
+    schema = f"file {kind}, offset long, finding string, original_position long, copy_position long"
+    return _between_anchors(opened).mapInArrow(_judge, schema)
