@@ -11,8 +11,8 @@ from outpace.session import work_dir
 from outpace.streaming.bars_table import BarsTable
 
 
-def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarter", order: str = "asc") -> list[int]:
-    """Split records by the ``period`` of ``received_at`` and upsert one period at a time.
+def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarter", order: str = "asc") -> None:
+    """Split records by the ``period`` of ``received_at`` and upsert one period at a time, undated ones as a batch of their own.
 
     The periods are a short list (one per quarter of the feed's span); each
     upsert is a distributed job over that period's records.
@@ -21,10 +21,9 @@ def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarte
     begins = records.filter(received.isNotNull()).select(F.date_trunc(period, received).alias("p")).distinct().orderBy("p")
     starts = [r["p"] for r in begins.collect()]
     spans = [received >= F.lit(a) if b is None else (received >= F.lit(a)) & (received < F.lit(b)) for a, b in zip(starts, [*starts[1:], None])]
-    touched: set[int] = set()
+    spans.insert(0, received.isNull())
     for span in reversed(spans) if order == "desc" else spans:
-        touched.update(table.upsert(records.filter(span)))
-    return sorted(touched)
+        table.upsert(records.filter(span))
 
 
 def merge_bar_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

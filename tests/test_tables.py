@@ -1,12 +1,16 @@
 import datetime as dt
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from outpace.schema import FEED_SCHEMA, weekly_panel_schema
+from outpace.operators.indicators import daily_core
+from outpace.operators.labels import weekly_panel
+from outpace.schema import BENCHMARK_SYMBOL, DAILY_PANEL_COLUMNS, FEED_SCHEMA, WEEKLY_PANEL_COLUMNS, weekly_panel_schema
 from outpace.sources.csv_text import read_csv, write_csv
 from outpace.streaming.bars_table import BarsTable, normalized_records
+from outpace.streaming.feed_stream import FeedStream, IndicatorTable, WeeklyTable
 
 
 def test_csv_round_trip_keeps_nulls_infinities_and_digits(spark):
@@ -41,7 +45,7 @@ def test_upsert_is_idempotent_and_order_free(spark):
     batches = [recs.filter(F.col("update_id") == i) for i in (1, 2, 3, 4, 5)]
 
     def table_after(order):
-        table = BarsTable(spark, tempfile.mkdtemp(prefix="bars-", dir="/tmp") + "/t", buckets=4)
+        table = BarsTable(spark, tempfile.mkdtemp(prefix="bars-", dir="/tmp") + "/t")
         for i in order:
             table.upsert(batches[i])
         return sorted((r.symbol, r.date, r.close, r.update_id) for r in table.current().collect())
@@ -65,7 +69,7 @@ def test_dated_write_replaces_only_its_date(spark):
     assert got == [("W", a), ("Z", b)]
 
 
-def test_interrupted_upsert_loses_nothing_and_other_months_stay(spark, monkeypatch):
+def test_interrupted_upsert_loses_nothing_and_other_months_stay(spark):
     # Feed records made up for this test.
     t = dt.datetime(2023, 3, 1, 21)
     rows = [(i, "AA", dt.date(2023, m, 3), 1.0, 1.0, 1.0, float(i), 10, 0.0, 0.0, "close_feed", t + dt.timedelta(days=i))
@@ -74,18 +78,60 @@ def test_interrupted_upsert_loses_nothing_and_other_months_stay(spark, monkeypat
     root = tempfile.mkdtemp(prefix="bars-", dir="/tmp") + "/t"
     table = BarsTable(spark, root)
     table.upsert(recs.filter("update_id < 3"))
-    before = table.months._latest()[1]
-
-    def interrupted(*args):
-        raise RuntimeError("interrupted")
-
-    with monkeypatch.context() as patch:
-        patch.setattr(table.months, "_commit", interrupted)
-        with pytest.raises(RuntimeError, match="interrupted"):
-            table.upsert(recs.filter("update_id = 3"))
+    before = set(spark.read.parquet(f"{root}/month=2023-01").inputFiles())
+    lost = F.when(F.col("update_id") == 3, F.raise_error(F.lit("interrupted")).cast("double")).otherwise(F.col("close"))
+    with pytest.raises(Exception, match="interrupted"):
+        table.upsert(recs.withColumn("close", lost))
     restarted = BarsTable(spark, root)
     assert sorted(r.update_id for r in restarted.current().collect()) == [1, 2]
     restarted.upsert(recs.filter("update_id = 3"))
     assert sorted(r.update_id for r in restarted.current().collect()) == [1, 3]
-    after = restarted.months._latest()[1]
-    assert after["2023-01"] == before["2023-01"] and after["2023-02"] != before["2023-02"]
+    assert before and before == set(spark.read.parquet(f"{root}/month=2023-01").inputFiles())
+    compact = restarted.compacted(root + "-compact")
+    assert sorted(compact.current().collect()) == sorted(restarted.current().collect())
+    assert spark.read.parquet(compact.root).count() == 2
+
+
+def test_derived_tables_follow_late_and_corrected_bars(spark):
+    # Bars made up for this test: 90 weekdays of three symbols and the benchmark, with gaps.
+    start, received = dt.date(2023, 1, 2), dt.datetime(2023, 6, 1)
+    days = [d for d in (start + dt.timedelta(days=i) for i in range(126)) if d.weekday() < 5]
+    rng = random.Random(5)
+
+    def bar(number, symbol, day):
+        o, c = (round(50 + 20 * rng.random(), 2) for _ in range(2))
+        return (number, symbol, day, o, max(o, c), min(o, c), c, rng.randint(1, 99), 0.0, 0.0, "close_feed", received + dt.timedelta(minutes=number))
+
+    keys = [(s, d) for d in days for s in ("AA", "BB", "CC", BENCHMARK_SYMBOL) if rng.random() > 0.1]
+    late = set(rng.sample(range(len(keys) // 2), 6))
+    on_time = [k for i, k in enumerate(keys) if i not in late]
+    half = len(on_time) * 2 // 3
+    benchmark_day = next(d for s, d in on_time[half // 2:] if s == BENCHMARK_SYMBOL)
+    batches = [on_time[:half], on_time[half:-8], [keys[i] for i in late if keys[i][0] != BENCHMARK_SYMBOL] + [on_time[half // 2]],
+               on_time[-8:], [(BENCHMARK_SYMBOL, benchmark_day)] + [keys[i] for i in late], [("DD", days[-3])], []]
+    root = tempfile.mkdtemp(prefix="derived-", dir="/tmp")
+    table = BarsTable(spark, f"{root}/bars")
+    universe = spark.createDataFrame([("AA",), ("CC",), ("DD",)], "symbol string")
+    first, last = str(days[4]), str(days[-2])
+    derived = IndicatorTable(spark, f"{root}/daily"), WeeklyTable(spark, f"{root}/weekly", universe, first, last)
+    job = FeedStream(spark, "", "", table, "", f"{root}/quarantine", derived)
+    number = 0
+    for batch_id, batch in enumerate(batches):
+        rows = [bar(number + i, *key) for i, key in enumerate(batch)]
+        number += len(rows)
+        records = spark.createDataFrame(rows, FEED_SCHEMA)
+        is_index = F.col("symbol") == BENCHMARK_SYMBOL
+        feed = records.withColumn("_feed", F.when(is_index, "index").otherwise("bars")).persist()
+        for _ in range(2 if batch_id == 2 else 1):  # a replayed batch changes nothing
+            job._apply(feed, batch_id)
+
+    def rows_of(frame, columns):
+        found = frame.select(*columns).collect()
+        assert len({(r.symbol, r.date) for r in found}) == len(found)
+        return {(r.symbol, r.date): [round(v, 9) if isinstance(v, float) else v for v in r] for r in found}
+
+    bars = table.current()
+    assert rows_of(derived[0].read(DAILY_PANEL_COLUMNS), DAILY_PANEL_COLUMNS) == rows_of(daily_core(bars), DAILY_PANEL_COLUMNS)
+    loaded = bars.filter(F.col("symbol") != "BB").filter(F.col("date").between(first, str(days[-3])))
+    weekly = rows_of(derived[1].read(WEEKLY_PANEL_COLUMNS), WEEKLY_PANEL_COLUMNS)
+    assert weekly == rows_of(weekly_panel(loaded), WEEKLY_PANEL_COLUMNS) and len(weekly) > 30
