@@ -11,10 +11,10 @@ from outpace.session import work_dir
 from outpace.streaming.bars_table import BarsTable
 
 
-def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarter", order: str = "asc") -> None:
+def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "year", order: str = "asc") -> None:
     """Split records by the ``period`` of ``received_at`` and upsert one period at a time, undated ones as a batch of their own.
 
-    The periods are a short list (one per quarter of the feed's span); each
+    The periods are a short list (one per year of the feed's span); each
     upsert is a distributed job over that period's records.
     """
     received = F.col("received_at")
@@ -27,8 +27,8 @@ def apply_in_batches(table: BarsTable, records: DataFrame, period: str = "quarte
 
 
 def merge_bar_updates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Upsert the whole feed quarter by quarter, newest first; the order leaves no trace in the table."""
+    """Upsert the whole feed year by year, newest first; the order leaves no trace in the table."""
     table = BarsTable(spark, out or work_dir(spark, "bars_table"))
     records = feed(spark, data_dir)
-    apply_in_batches(table, records, "quarter", "desc")
+    apply_in_batches(table, records, "year", "desc")
     return table.current().select(*CURRENT_BAR_COLUMNS)
