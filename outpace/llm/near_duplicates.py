@@ -221,8 +221,19 @@ def common_units(x: list[np.ndarray], y: list[np.ndarray], columns: int = 4096)
     return both
 
 
+def agreements(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Share of coordinates in which each signature of ``x`` agrees with each of ``y``."""
+    equal = np.zeros((len(x), len(y)), np.uint8)
+    for a, b in zip(x.T, y.T):
+        equal += (a[:, None] == b).view(np.uint8)
+    return equal / COORDINATES
+
+
 def _links_of_block(block: pa.Table) -> pa.Table:
-    """Classes (a, b) of which a node on one side of the block is similar to one on the other side."""
+    """Classes (a, b) of which a node on one side of the block is similar to one on the other side.
+
+    A pair is judged as in ``_similar``: by its signatures where they are clear, else by its shingles.
+    """
     other, root = block.column("other").to_numpy(), block.column("root").to_numpy()
     units = [np.frombuffer(u, "<u4") for u in block.column("units").to_pylist()]
     sides = np.flatnonzero(other), np.flatnonzero(~other)
@@ -231,7 +242,10 @@ def _links_of_block(block: pa.Table) -> pa.Table:
         x, y = ([units[i] for i in side] for side in sides)
         both = common_units(x, y).astype(np.float64)
         total = np.add.outer([len(u) for u in x], [len(u) for u in y]) - both
-        i, j = np.nonzero((both / np.maximum(total, 1) >= SIMILARITY) & (root[sides[0]][:, None] != root[sides[1]]))
+        signatures = np.frombuffer(b"".join(block.column("signature").to_pylist()), "<u2").reshape(-1, COORDINATES)
+        agreement = agreements(signatures[sides[0]], signatures[sides[1]])
+        similar = (agreement >= SURE) | (agreement >= HOPELESS) & (both / np.maximum(total, 1) >= SIMILARITY)
+        i, j = np.nonzero(similar & (root[sides[0]][:, None] != root[sides[1]]))
         links = np.unique(np.stack([root[sides[0]][i], root[sides[1]][j]], axis=1), axis=0)
     return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
@@ -259,7 +273,7 @@ def _linked_classes(docs: DataFrame, nodes: DataFrame, mixed: DataFrame) -> Data
         "bucket", "copy", "root", "other",
         F.expr("pmod(copy, other_blocks)").alias("i"), F.explode(F.expr("sequence(0, all_blocks - 1)")).alias("j"),
     )
-    dealt = every.unionByName(others).join(sets, "copy")
+    dealt = every.unionByName(others).join(sets.join(nodes.select("copy", "signature"), "copy"), "copy")
     return written(dealt.groupBy("bucket", "i", "j").applyInArrow(_links_of_block, "a long, b long").distinct(), "linked_classes")
 
 
