@@ -3,9 +3,11 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from outpace.models import joint_trees
 from outpace.models.joint_svm import KernelFit, calibrated_scores
-from outpace.models.joint_trees import TreeFit, best_splits, boosted_scores, forest_importances, histogram
+from outpace.models.joint_trees import TreeFit, best_splits, boosted_scores, forest_importances, forest_scores, histogram
 from outpace.models.selection import boosting_random_search
 
 FEATURES = ["a", "b", "c"]
@@ -80,3 +82,25 @@ def test_search_finds_the_setting_that_learns(rows):
     found = boosting_random_search(rows[0].drop("trains", "scored"), FEATURES, folds=3, settings=settings).collect()
     assert [r.best for r in found] == [True, False]
     assert found[0].mean_auc > 0.9
+
+
+@pytest.mark.parametrize("trees", [1, 20])
+def test_forest_scores_do_not_need_all_rows_in_one_place(rows, trees):
+    table, data = rows
+    table = table.withColumn("trains", F.when(F.col("trains") < 3, 0).otherwise(-1)).withColumn("scored", F.when(F.col("scored") == 3, 0).otherwise(-1))
+    one, several = (forest_scores(table, FEATURES, trees, rows_per_block=n).toPandas().sort_values("row") for n in (5000, 100))
+    for scores in (one, several):
+        assert scores["row"].tolist() == list(range(3, 900, 4))
+        assert auc(scores["probability"].to_numpy(), data["label"].to_numpy()[scores["row"]]) > (0.9 if trees > 1 else 0.8)
+    if trees == 1:
+        assert np.allclose(one["probability"], several["probability"])
+        assert set(one["probability"]) == {0, 1}
+
+
+def test_only_the_tops_of_deep_trees_leave_their_tasks(rows, monkeypatch):
+    tops = []
+    grow = joint_trees._tree_tops
+    monkeypatch.setattr(joint_trees, "_tree_tops", lambda *args: tops.extend(grow(*args)) or tops)
+    forest_importances(rows[0].withColumn("label", F.col("row") % 2), FEATURES, [frozenset(range(4))], trees=5, rows_per_block=300)
+    assert len(tops) == 5
+    assert all(3 <= len(tree.left) < 60 for tree in tops)
