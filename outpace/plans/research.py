@@ -34,6 +34,7 @@ from outpace.models.estimators import (
     positive_probability,
     random_forest,
 )
+from outpace.models.joint_trees import bin_edges, forest_scores
 from outpace.models.selection import (
     boosting_random_search,
     check_folds,
@@ -127,6 +128,16 @@ def _fit_score(estimator_of, inputs: ModelInputs, cutoff: str) -> DataFrame:
     return scored.select("symbol", "date", "label", positive_probability().alias("probability"))
 
 
+def _tree_scores(inputs: ModelInputs, cutoff: str, trees: int) -> DataFrame:
+    """Scores of fully grown trees, which are grown and applied where their rows lie."""
+    day, features = F.lit(cutoff).cast("date"), inputs.features
+    rows = inputs.training.withColumn("row", F.xxhash64("symbol", "date"))
+    groups = {"trains": F.when(F.col("date") < day, 0).otherwise(-1), "scored": F.when(F.col("date") >= day, 0).otherwise(-1)}
+    edges = bin_edges(_before(inputs.training, cutoff), features)
+    scores = forest_scores(rows.withColumns(groups), features, trees, seed=1, edges=edges)
+    return _from(rows, cutoff).join(scores, "row").select("symbol", "date", "label", "probability")
+
+
 def logistic_regression_scores(
     spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF, c: float = 0.1, penalty: str = "l1"
 ) -> DataFrame:
@@ -136,7 +147,7 @@ def logistic_regression_scores(
 
 def random_forest_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Random forest (100 trees) fitted before ``cutoff``, scored from it on."""
-    return _fit_score(lambda n: random_forest(trees=100, seed=1), model_inputs(spark, data_dir), cutoff)
+    return _tree_scores(model_inputs(spark, data_dir), cutoff, trees=100)
 
 
 def gradient_boosting_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
@@ -146,7 +157,7 @@ def gradient_boosting_scores(spark: SparkSession, data_dir: str, cutoff: str = D
 
 def decision_tree_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """One Gini tree fitted before ``cutoff``, scored from it on."""
-    return _fit_score(lambda n: decision_tree(seed=1), model_inputs(spark, data_dir), cutoff)
+    return _tree_scores(model_inputs(spark, data_dir), cutoff, trees=1)
 
 
 def calibrated_kernel_svm_scores(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
