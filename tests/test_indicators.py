@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from outpace.operators.indicators import EmaSpec, daily_core, ema_block_length, with_ema, with_row_blocks
+from outpace.operators.indicators import EmaSpec, daily_core, dealt_by_symbol, ema_block_length, with_ema, with_row_blocks
 from outpace.operators.labels import weekly_panel
 from outpace.schema import DAILY_PANEL_COLUMNS
 
@@ -121,3 +121,11 @@ def test_labels_of_another_weekday_use_its_benchmark_weeks(spark):
     rows = [(s, d, *[p] * 4, 100, 0.0, 0.0) for s, step in (("^BRX", 0.1), ("S", 1.0)) for i, d in enumerate(days) for p in [100 + step * i]]
     got = weekly_panel(spark.createDataFrame(rows, BAR), weekday=0).filter("symbol = 'S'").orderBy("date").collect()
     assert [(r.label, r.label_known) for r in got] == [(1, True)] * 5 + [(0, False)]
+
+
+def test_more_bars_make_more_partitions_and_not_larger_ones(spark):
+    bars = spark.range(6000).select((F.col("id") % 300).cast("string").alias("symbol"), F.col("id").alias("close"))
+    dealt = dealt_by_symbol(bars, 500).withColumn("part", F.spark_partition_id())
+    assert dealt.groupBy("symbol").agg(F.count_distinct("part").alias("parts")).filter("parts > 1").count() == 0
+    sizes = [r["count"] for r in dealt.groupBy("part").count().collect()]
+    assert len(sizes) == 12 and max(sizes) < 1000
