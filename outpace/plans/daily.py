@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from outpace.operators import history
 from outpace.operators.bars import quarantine as quarantine_op
 from outpace.operators.bars import valid_records
-from outpace.operators.indicators import benchmark_frame, daily_core
+from outpace.operators.indicators import benchmark_frame, daily_core, dealt_by_symbol
 from outpace.operators.membership import membership_snapshots as membership_op
 from outpace.operators.membership import point_in_time, universe_as_of as universe_as_of_op
 from outpace.operators.membership import universe_history as universe_history_op
@@ -49,7 +49,7 @@ def daily_indicator_panel(spark: SparkSession, data_dir: str, out: str | None =
     """All twenty daily indicators and the next open for every current bar; written as a table."""
     out = out or work_dir(spark, "daily_indicators")
     bars = ingest.current_bars_table(spark, data_dir, f"{out}/current_bars")
-    return materialize(daily_core(bars).select(*DAILY_PANEL_COLUMNS), f"{out}/indicators")
+    return materialize(daily_core(dealt_by_symbol(bars), benchmark_bars=bars).select(*DAILY_PANEL_COLUMNS), f"{out}/indicators")
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
