@@ -1,11 +1,14 @@
 """Learners that fit many models at once, on made-up rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from outpace.models import joint_trees
+from outpace.models.boosting import fit_boosted
 from outpace.models.joint_svm import KernelFit, calibrated_scores
 from outpace.models.joint_trees import TreeFit, best_splits, boosted_scores, forest_importances, forest_scores, histogram
 from outpace.models.selection import boosting_random_search
@@ -104,3 +107,33 @@ def test_only_the_tops_of_deep_trees_leave_their_tasks(rows, monkeypatch):
     forest_importances(rows[0].withColumn("label", F.col("row") % 2), FEATURES, [frozenset(range(4))], trees=5, rows_per_block=300)
     assert len(tops) == 5
     assert all(3 <= len(tree.left) < 60 for tree in tops)
+
+
+def test_a_large_group_of_equal_rows_stays_where_it_is():
+    # Made-up rows: 500 equal ones with mixed labels, which no split can part, and 60 others.
+    x = np.zeros((560, 2), np.uint8)
+    x[500:, 0] = 1 + np.arange(60) % 6
+    label = (np.arange(560) % 3 == 0).astype(np.uint8)
+    fit, most = TreeFit(frozenset(), frozenset(), (0, 1), trees=1, max_depth=30, min_leaf=1), 100
+    top = joint_trees.Tree()
+    while len(top.open):
+        columns, sums = joint_trees.next_level(fit, top, 0, x, top.leaves(x), label, None)
+        top.split(replace(fit, min_split=most + 1), best_splits(fit, columns, sums))
+    leaf = top.leaves(x)
+    assert leaf[0] not in top.unfinished(fit, most)
+    assert set(leaf[500:]) == set(top.unfinished(fit, most))
+    assert top.value[leaf[0]] == pytest.approx(label[:500].mean())
+
+
+@pytest.mark.parametrize("rows_per_block", [5000, 300])
+def test_boosting_needs_no_job_for_each_level(spark, rows, rows_per_block):
+    context = spark.sparkContext
+    context.setJobGroup(f"boosting {rows_per_block}", "")
+    try:
+        model = fit_boosted(rows[0], FEATURES, ("row",), rows_per_block, trees=10, max_depth=10, min_leaf=1)
+        jobs = len(context.statusTracker().getJobIdsForGroup(f"boosting {rows_per_block}"))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    levels = sum(tree.depth for tree in model.trees)
+    assert len(model.trees) == 10 and levels > 60
+    assert 0 < jobs < levels
