@@ -44,6 +44,17 @@ def test_scores_of_one_fit_feed_agreement_and_deciles(spark, small_dir):
     assert sum(r.rows for r in research.ranking_decile_outcomes(spark, small_dir).collect()) == scored.filter("label_known").count()
 
 
+def test_model_families_score_every_later_row(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(research, "SCORING_BOOSTING", SMALL)
+    wanted = research._from(research.model_inputs(spark, small_dir).training, "2023-06-23").select("symbol", "date", "label")
+    for job in (research.gradient_boosting_scores, research.calibrated_kernel_svm_scores):
+        found = job(spark, small_dir).collect()
+        assert sorted(r[:3] for r in found) == sorted(map(tuple, wanted.collect()))
+        assert all(0 <= r.probability <= 1 for r in found)
+    compared = research.compare_models(spark, small_dir).collect()
+    assert [r.model for r in compared] == research.MODEL_NAMES and all(0 <= r.auc <= 1 for r in compared)
+
+
 def test_walk_forward_reports_follow_the_picks(spark, small_dir, monkeypatch):
     def highest_close(panel, cutoffs, threshold, first):
         candidates = panel.filter(F.col("date").isin(cutoffs) & (F.col("beat_count_5") > threshold))
