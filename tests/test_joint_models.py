@@ -50,6 +50,23 @@ def test_splits_equal_a_search_of_all_cuts():
         assert gains[found.feature[at], found.cut[at]] == pytest.approx(max(gains.values()))
 
 
+def test_boosted_trees_count_only_the_smaller_of_two_sisters(monkeypatch):
+    rng = np.random.default_rng(2)
+    x, label = rng.integers(0, joint_trees.BINS, (4000, 4)).astype(np.uint8), rng.integers(0, 2, 4000)
+    fit = TreeFit(frozenset(), frozenset(), (0, 2, 3), max_depth=6)
+    counted, count = [], joint_trees._bin_sums
+    monkeypatch.setattr(joint_trees, "_bin_sums", lambda x, rows, *more: counted.append(len(rows)) or count(x, rows, *more))
+    tree = joint_trees.grown(fit, 0, x, label - 0.5, np.full(4000, 0.25))
+    assert counted[0] == 4000 and len(counted) == 6 and max(counted[1:]) <= 2000
+
+    level = joint_trees.Tree()
+    while len(level.open):
+        columns, sums = joint_trees.next_level(fit, level, 0, x, level.leaves(x), label - 0.5, np.full(4000, 0.25))
+        level.split(fit, best_splits(fit, columns, sums))
+    for name in ("feature", "cut", "left", "value", "gain", "rows"):
+        assert np.allclose(getattr(tree, name), getattr(level, name))
+
+
 def test_boosting_is_the_same_over_one_block_and_several(rows):
     table, data = rows
     parts = frozenset(range(4))
