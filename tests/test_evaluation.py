@@ -1,8 +1,10 @@
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from outpace.operators import evaluation
 from outpace.operators.cleaning import drop_infinite, holdout_split
 from outpace.operators.evaluation import best_per_date, feature_auc, feature_auc_approx, hit_rate
 
@@ -37,6 +39,18 @@ def test_exact_and_approx_auc_against_brute_force(spark):
         assert exact[f].positives == sum(r[0] for r in rows)
 
 
+def test_auc_over_many_buckets_moves_values_once(spark, monkeypatch):
+    monkeypatch.setattr(evaluation, "_ROWS_PER_BUCKET", 60)
+    rng = random.Random(5)
+    rows = [(int(rng.random() < 0.4), rng.gauss(0, 1), float(rng.choice([0, 0, 0, 1, 2, 7])), 4.0) for _ in range(900)]
+    df = spark.createDataFrame(rows, "label int, a double, b double, c double")
+    found = feature_auc(df, ["a", "b", "c"])
+    for i, row in enumerate(found.collect()):
+        assert abs(row.auc - brute_auc([(r[i + 1], r[0]) for r in rows])) < 1e-12
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*value#", plan)
+
+
 def test_auc_null_when_one_class(spark):
     df = spark.createDataFrame([(1, 0.1), (1, 0.5)], "label int, s double")
     assert feature_auc(df, ["s"]).first().auc is None
