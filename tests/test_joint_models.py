@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outpace.models import joint_trees
+from outpace.models.blocks import pack_rows, unpacked
 from outpace.models.boosting import fit_boosted
 from outpace.models.joint_svm import KernelFit, calibrated_scores
 from outpace.models.joint_trees import TreeFit, best_splits, boosted_scores, forest_importances, forest_scores, histogram
@@ -79,6 +80,17 @@ def test_boosting_is_the_same_over_one_block_and_several(rows):
         assert auc(scores["probability"].to_numpy(), data["label"].to_numpy()[scores["row"]]) > 0.9
 
 
+def test_blocks_for_trees_hold_a_byte_for_each_value(rows):
+    table, data = rows
+    edges = [[-0.5, 0.5], [0.0], [-1.0, 0.0, 1.0]]
+    packed, blocks = pack_rows(table, FEATURES, 400, edges)
+    found = [unpacked(block.asDict(), np.uint8) for block in packed.collect()]
+    assert blocks == len(found) == 3 and sum(len(block["row"]) for block in found) == len(data)
+    for block in found:
+        mine = data.iloc[block["row"]]
+        assert (block["x"] == np.column_stack([np.searchsorted(e, mine[f]) for e, f in zip(edges, FEATURES)])).all()
+
+
 @pytest.mark.parametrize("rows_per_block", [5000, 300])
 def test_forests_rank_the_features_that_matter(rows, rows_per_block):
     found = forest_importances(rows[0], FEATURES, [frozenset({0, 1}), frozenset(range(4))], trees=10, rows_per_block=rows_per_block)
